@@ -50,7 +50,7 @@ def select_tags(scored: Column, title: Column) -> Column:
     of the title.  Order and repeats are kept.
     """
     top = F.slice(scored, 1, TAG_TOP)
-    anchor_pos = F.array_position(F.transform(top, lambda e: e["prob"] > 0.001), True)
+    anchor_pos = F.array_position(F.transform(top, lambda e: e["prob"] > 0.001), True).cast("int")
     anchor = F.when(anchor_pos > 0, F.element_at(top, F.greatest(anchor_pos, F.lit(1)))["prob"])
     title_text = F.coalesce(title, F.lit(""))
     kept = F.filter(
