@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidings.functions.text import ASCII_SPACE, schemeless_lower_host, strip_ascii, url_host, url_with_lower_host
-from tidings.sources.rules import bounded, rules_of, split_path
+from tidings.sources.rules import as_rule_set, split_path
 
 HANDLER_ORDER = ("inlink", "site_label", "crumbs", "url_prefix")
 
@@ -32,8 +32,9 @@ def _level(value: Column) -> Column:
 
 def publisher_by_domain(urls: DataFrame, rules: DataFrame) -> DataFrame:
     """(url, host, rule_domain, publisher, level) by the longest dot-boundary domain rule."""
-    domain_rules = bounded(
-        rules_of(rules, "publisher_domain").select(
+    rules = as_rule_set(rules)
+    domain_rules = rules.small(
+        rules.of("publisher_domain").select(
             F.col("key1").alias("rule_domain"), F.try_element_at("value", F.lit(1)).alias("publisher"), _level(F.col("value")).alias("level")
         )
     )
@@ -45,7 +46,7 @@ def publisher_by_domain(urls: DataFrame, rules: DataFrame) -> DataFrame:
     return hosts.join(hits, "url", "left").select("url", "host", "m.rule_domain", "m.publisher", "m.level")
 
 
-def _longest_prefix(keyed: DataFrame, text: Column, prefix_rules: DataFrame, value_cols: list[str]) -> DataFrame:
+def _longest_prefix(keyed: DataFrame, text: Column, prefix_rules: DataFrame, value_cols: list[str], rules) -> DataFrame:
     """Longest rule prefix of ``text`` per url: cut at every distinct rule length, then equi-join."""
     lengths = [r[0] for r in prefix_rules.select(F.length("prefix")).distinct().collect()]
     if not lengths:
@@ -54,18 +55,19 @@ def _longest_prefix(keyed: DataFrame, text: Column, prefix_rules: DataFrame, val
     with_text = keyed.select("url", text.alias("_t"))
     cuts = F.transform(sizes, lambda n: F.when(F.length("_t") >= n, F.substring(F.col("_t"), F.lit(1), n)))
     cands = with_text.select("url", F.explode(cuts).alias("prefix")).where(F.col("prefix").isNotNull())
-    return cands.join(bounded(prefix_rules), "prefix").groupBy("url").agg(
+    return cands.join(rules.small(prefix_rules), "prefix").groupBy("url").agg(
         F.max_by(F.struct("prefix", *value_cols), F.length("prefix")).alias("m")
     )
 
 
 def publisher_by_prefix(urls: DataFrame, rules: DataFrame) -> DataFrame:
     """(url, rule_prefix, publisher, level) by the longest URL-prefix rule, scheme included."""
-    prefix_rules = rules_of(rules, "publisher_prefix").select(
+    rules = as_rule_set(rules)
+    prefix_rules = rules.of("publisher_prefix").select(
         F.col("key1").alias("prefix"), F.try_element_at("value", F.lit(1)).alias("publisher"), _level(F.col("value")).alias("level")
     )
     distinct = urls.select("url").distinct()
-    hits = _longest_prefix(distinct, url_with_lower_host(F.col("url")), prefix_rules, ["publisher", "level"])
+    hits = _longest_prefix(distinct, url_with_lower_host(F.col("url")), prefix_rules, ["publisher", "level"], rules)
     return distinct.join(hits, "url", "left").select(
         "url", F.col("m.prefix").alias("rule_prefix"), "m.publisher", "m.level"
     )
@@ -73,6 +75,7 @@ def publisher_by_prefix(urls: DataFrame, rules: DataFrame) -> DataFrame:
 
 def publisher(urls: DataFrame, rules: DataFrame) -> DataFrame:
     """(url, publisher, publisher_level): the prefix rule when it matches, else the domain rule."""
+    rules = as_rule_set(rules)
     by_prefix = publisher_by_prefix(urls, rules)
     by_domain = publisher_by_domain(urls, rules)
     prefix_hit = F.col("p.rule_prefix").isNotNull()
@@ -97,6 +100,7 @@ def clean_paragraphs(paragraphs: Column) -> Column:
 
 def convert_crawl_docs(decoded_crawl: DataFrame, rules: DataFrame) -> DataFrame:
     """Composite documents: host, cleaned title and paragraphs, language and publisher."""
+    rules = as_rule_set(rules)
     pubs = publisher(decoded_crawl, rules)
     base = decoded_crawl.select(
         "url",
@@ -114,8 +118,9 @@ def convert_crawl_docs(decoded_crawl: DataFrame, rules: DataFrame) -> DataFrame:
 
 def category_by_inlink(docs: DataFrame, rules: DataFrame) -> DataFrame:
     """(url, inlink_url, category_path) for documents with an inlink."""
-    inlink_rules = bounded(
-        rules_of(rules, "category_inlink").select(
+    rules = as_rule_set(rules)
+    inlink_rules = rules.small(
+        rules.of("category_inlink").select(
             F.col("key1").alias("host"), F.col("key2").alias("link"), split_path(F.try_element_at("value", F.lit(1))).alias("category_path")
         )
     )
@@ -127,8 +132,9 @@ def category_by_inlink(docs: DataFrame, rules: DataFrame) -> DataFrame:
 
 def category_by_site_label(docs: DataFrame, rules: DataFrame) -> DataFrame:
     """(url, site_label, category_path) for documents with a site label."""
-    label_rules = bounded(
-        rules_of(rules, "category_site_label").select(
+    rules = as_rule_set(rules)
+    label_rules = rules.small(
+        rules.of("category_site_label").select(
             F.col("key1").alias("host"), F.col("key2").alias("label"), split_path(F.try_element_at("value", F.lit(1))).alias("category_path")
         )
     )
@@ -140,8 +146,9 @@ def category_by_site_label(docs: DataFrame, rules: DataFrame) -> DataFrame:
 
 def category_by_breadcrumb(docs: DataFrame, rules: DataFrame) -> DataFrame:
     """(url, matched_crumbs, category_path): the longest run of leading crumbs with a rule."""
-    crumb_rules = bounded(
-        rules_of(rules, "category_crumbs").select(
+    rules = as_rule_set(rules)
+    crumb_rules = rules.small(
+        rules.of("category_crumbs").select(
             F.col("key1").alias("host"), F.col("key2").alias("crumbs"), split_path(F.try_element_at("value", F.lit(1))).alias("category_path")
         )
     )
@@ -161,11 +168,12 @@ def category_by_breadcrumb(docs: DataFrame, rules: DataFrame) -> DataFrame:
 
 def category_by_url_prefix(urls: DataFrame, rules: DataFrame) -> DataFrame:
     """(url, rule_prefix, category_path) by the longest scheme-less prefix rule."""
-    prefix_rules = rules_of(rules, "category_url_prefix").select(
+    rules = as_rule_set(rules)
+    prefix_rules = rules.of("category_url_prefix").select(
         F.col("key1").alias("prefix"), split_path(F.try_element_at("value", F.lit(1))).alias("category_path")
     )
     distinct = urls.select("url").distinct()
-    hits = _longest_prefix(distinct, schemeless_lower_host(F.col("url")), prefix_rules, ["category_path"])
+    hits = _longest_prefix(distinct, schemeless_lower_host(F.col("url")), prefix_rules, ["category_path"], rules)
     return distinct.join(hits, "url", "left").select(
         "url", F.col("m.prefix").alias("rule_prefix"), F.col("m.category_path").alias("category_path")
     )
@@ -173,6 +181,7 @@ def category_by_url_prefix(urls: DataFrame, rules: DataFrame) -> DataFrame:
 
 def rule_categories(docs: DataFrame, rules: DataFrame) -> DataFrame:
     """(url, category_path, category_origin): the first handler that matches, in handler order."""
+    rules = as_rule_set(rules)
     found = {
         "inlink": category_by_inlink(docs, rules),
         "site_label": category_by_site_label(docs, rules),
@@ -189,8 +198,9 @@ def rule_categories(docs: DataFrame, rules: DataFrame) -> DataFrame:
 
 def expand_categories(categorised: DataFrame, doc_terms: DataFrame, rules: DataFrame) -> DataFrame:
     """(url, extra_categories): paths added by expansion rules whose category and keyword match."""
-    expand_rules = bounded(
-        rules_of(rules, "category_expand").select(
+    rules = as_rule_set(rules)
+    expand_rules = rules.small(
+        rules.of("category_expand").select(
             F.col("key1").alias("joined"),
             F.lower(F.col("key2")).alias("term"),
             F.transform(F.split(F.try_element_at("value", F.lit(1)), ","), lambda p: F.trim(p)).alias("extra"),

@@ -16,7 +16,7 @@ from tidings.functions import labels
 from tidings.functions.text import url_authority
 from tidings.operators import enrich, store, terms
 from tidings.sources import crawl as crawl_src
-from tidings.sources.rules import load_rules
+from tidings.sources.rules import RuleSet, as_rule_set, load_rules
 from tidings.tables import read_table
 
 FRESH_WINDOW = dt.timedelta(seconds=86_400)
@@ -27,8 +27,9 @@ def crawl_of(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "crawl_docs")
 
 
-def rules_of(spark: SparkSession, root: str) -> DataFrame:
-    return load_rules(read_table(spark, root, "rule_lines"))
+def rules_of(spark: SparkSession, root: str) -> RuleSet:
+    """The folder's rule files, loaded, materialised and counted once."""
+    return as_rule_set(load_rules(read_table(spark, root, "rule_lines")))
 
 
 def newest_fetch(crawl: DataFrame) -> dt.datetime:
@@ -46,7 +47,7 @@ def source_docs(crawl: DataFrame) -> DataFrame:
     return store.current_versions(crawl, extra=("inlink_url", "breadcrumbs", "site_label"))
 
 
-def enrich_documents(docs: DataFrame, rules: DataFrame, model_categories: DataFrame | None = None) -> DataFrame:
+def enrich_documents(docs: DataFrame, rules: RuleSet, model_categories: DataFrame | None = None) -> DataFrame:
     """Rule category (first handler that matches), expansion categories and classifier labels.
 
     ``model_categories`` is an optional (url, model_categories) table from a
@@ -106,7 +107,7 @@ def run_map_keys(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_load_rules(spark: SparkSession, root: str) -> DataFrame:
-    return rules_of(spark, root)
+    return load_rules(read_table(spark, root, "rule_lines"))
 
 
 def run_publisher_by_domain(spark: SparkSession, root: str) -> DataFrame:

@@ -86,12 +86,35 @@ def load_rules(rule_lines: DataFrame) -> DataFrame:
     )
 
 
-def rules_of(rules: DataFrame, file: str) -> DataFrame:
-    return rules.where(F.col("file") == file)
+class RuleSet:
+    """Loaded rules, materialised once, with their measured row count.
+
+    Rule tables are configuration; the count is the proof that broadcasting
+    any subset of them is safe.  Beyond ``BROADCAST_LIMIT`` rows, joins fall
+    back to shuffles.
+    """
+
+    def __init__(self, table: DataFrame, rows: int):
+        self.table = table
+        self.rows = rows
+
+    def of(self, file: str) -> DataFrame:
+        return self.table.where(F.col("file") == file)
+
+    def small(self, df: DataFrame) -> DataFrame:
+        return F.broadcast(df) if self.rows <= BROADCAST_LIMIT else df
+
+
+def as_rule_set(rules: "RuleSet | DataFrame") -> RuleSet:
+    """A ``RuleSet`` from loaded rules (checkpointed and counted once)."""
+    if isinstance(rules, RuleSet):
+        return rules
+    table = rules.checkpoint(eager=True)
+    return RuleSet(table, table.count())
 
 
 def bounded(df: DataFrame, limit: int = BROADCAST_LIMIT) -> DataFrame:
-    """``broadcast(df)`` when it has at most ``limit`` rows, else ``df`` for a shuffle join."""
+    """``broadcast(df)`` when a count shows at most ``limit`` rows, else ``df`` for a shuffle join."""
     return F.broadcast(df) if df.count() <= limit else df
 
 
