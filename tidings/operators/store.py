@@ -17,6 +17,7 @@ from tidings.functions.text import decode_payload, payload_md5
 
 DOC_COLUMNS = ["url", "fetched_at", "global_id", "title", "paragraphs", "lang", "content_md5"]
 SOURCE_COLUMNS = ["inlink_url", "breadcrumbs", "site_label"]
+TIE_BREAKERS = ["title", "global_id", "lang", "site_label", "inlink_url", "paragraphs", "breadcrumbs"]
 
 
 def current_versions(crawl: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
@@ -27,7 +28,9 @@ def current_versions(crawl: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame
     """
     keep = ["fetched_at", "global_id", "title", "paragraphs", "lang", *extra]
     good = crawl.where(decode_payload(F.col("payload")).isNotNull())
-    version = F.struct("fetched_at", "batch_hour", "payload")
+    # Newest fetch wins; rows tied on fetch, upload hour and payload are
+    # ordered by their other fields so the pick never depends on row order.
+    version = F.struct("fetched_at", "batch_hour", "payload", *TIE_BREAKERS)
     row = F.struct(*keep, "payload")
     newest = good.groupBy("url").agg(F.max_by(row, version).alias("v"))
     return newest.select(

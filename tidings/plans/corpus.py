@@ -10,7 +10,6 @@ from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -45,7 +44,7 @@ class CorpusIndex:
 
     @cached_property
     def forward(self) -> DataFrame:
-        return terms.forward_index(self.annotated, self.idf).persist(StorageLevel.MEMORY_AND_DISK)
+        return terms.forward_index(self.annotated, self.idf).checkpoint()
 
     @cached_property
     def weights(self) -> DataFrame:
@@ -57,7 +56,7 @@ class CorpusIndex:
 
     @cached_property
     def cosines(self) -> DataFrame:
-        return similarity.pair_cosine(self.pairs, self.forward, self.weights).persist(StorageLevel.MEMORY_AND_DISK)
+        return similarity.pair_cosine(self.pairs, self.forward, self.weights).checkpoint()
 
     @cached_property
     def related(self) -> DataFrame:

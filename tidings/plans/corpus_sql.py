@@ -15,7 +15,9 @@ good AS (
 ),
 ranked AS (
     SELECT *, row_number() OVER (
-        PARTITION BY url ORDER BY fetched_at DESC, batch_hour DESC, payload DESC) AS rn
+        PARTITION BY url ORDER BY fetched_at DESC, batch_hour DESC, payload DESC, title DESC NULLS LAST,
+            global_id DESC NULLS LAST, lang DESC NULLS LAST, site_label DESC NULLS LAST,
+            inlink_url DESC NULLS LAST, paragraphs DESC NULLS LAST, breadcrumbs DESC NULLS LAST) AS rn
     FROM good
 ),
 docs AS (
