@@ -82,6 +82,42 @@ def pair_cosine(pairs: DataFrame, forward: DataFrame, weights: DataFrame) -> Dat
     return keyed.join(cos, ["a", "b"]).select("url", "candidate_url", "cosine")
 
 
+def candidate_pairs_between(
+    probes_forward: DataFrame, target_forward: DataFrame, top_terms: int = TOP_TERMS, max_df: int = MAX_DF
+) -> DataFrame:
+    """Pairs (url, candidate_url) from probe documents to documents of another index.
+
+    Both forward tables carry ``df`` from the target index, so eligibility
+    and probe terms are judged by its frozen statistics.
+    """
+    probes = probe_terms(probes_forward, top_terms, max_df)
+    postings = target_forward.where((F.col("df") >= 2) & (F.col("df") <= max_df)).select(
+        "term", F.col("url").alias("candidate_url")
+    )
+    return probes.join(postings, "term").where(F.col("url") != F.col("candidate_url")).select(
+        "url", "candidate_url"
+    ).distinct()
+
+
+def cosine_between(pairs: DataFrame, probes_forward: DataFrame, target_forward: DataFrame) -> DataFrame:
+    """Exact cosine of pairs whose sides come from two different forward indexes."""
+    a_terms = probes_forward.select("url", "term", F.col("weight").alias("wa"))
+    b_terms = target_forward.select(F.col("url").alias("candidate_url"), "term", F.col("weight").alias("wb"))
+    norm_a = probes_forward.groupBy("url").agg(F.sqrt(F.sum(F.col("weight") * F.col("weight"))).alias("na"))
+    norm_b = target_forward.groupBy(F.col("url").alias("candidate_url")).agg(
+        F.sqrt(F.sum(F.col("weight") * F.col("weight"))).alias("nb")
+    )
+    dots = (
+        pairs.join(a_terms, "url")
+        .join(b_terms, ["candidate_url", "term"])
+        .groupBy("url", "candidate_url")
+        .agg(F.sum(F.col("wa") * F.col("wb")).alias("dot"))
+    )
+    return dots.join(norm_a, "url").join(norm_b, "candidate_url").select(
+        "url", "candidate_url", F.try_divide(F.col("dot"), F.col("na") * F.col("nb")).alias("cosine")
+    )
+
+
 def related_docs(cosines: DataFrame, k: int = K) -> DataFrame:
     """Each url's best ``k`` candidates by cosine (rounded to 6 decimals) then candidate url."""
     w = Window.partitionBy("url").orderBy(F.round("cosine", SCORE_DECIMALS).desc(), F.col("candidate_url"))

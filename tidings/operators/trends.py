@@ -22,6 +22,72 @@ TOP_DOCS = 10
 MIN_RECENT = 10
 
 
+TEXTRANK_ROUNDS = 10
+DAMPING = 0.85
+KEYWORDS = 10
+
+
+def textrank_keywords(corpus: DataFrame, rounds: int = TEXTRANK_ROUNDS, top: int = KEYWORDS) -> DataFrame:
+    """(url, keyword, score, kw_rank): each document's ``top`` TextRank words.
+
+    The graph links adjacent distinct tokens of a document (weights count
+    the adjacencies); PageRank runs a fixed number of rounds, each one join
+    and sum keyed by (document, word).  Every third round is checkpointed.
+    """
+    pos = corpus.select("url", F.posexplode("tokens").alias("i", "w"))
+    nxt = pos.withColumn("n", F.lead("w").over(Window.partitionBy("url").orderBy("i")))
+    pairs = nxt.where(F.col("n").isNotNull() & (F.col("n") != F.col("w"))).select("url", F.col("w").alias("a"), F.col("n").alias("b"))
+    und = pairs.unionByName(pairs.select("url", F.col("b").alias("a"), F.col("a").alias("b")))
+    edges = und.groupBy("url", "a", "b").agg(F.count(F.lit(1)).cast("double").alias("w"))
+    out_w = edges.groupBy("url", "a").agg(F.sum("w").alias("out"))
+    edges = edges.join(out_w, ["url", "a"]).select("url", "a", "b", (F.col("w") / F.col("out")).alias("share")).checkpoint()
+    scores = edges.select("url", F.col("a").alias("word")).distinct().withColumn("score", F.lit(1.0))
+    for r in range(rounds):
+        sent = edges.join(scores.withColumnRenamed("word", "a"), ["url", "a"]).groupBy("url", F.col("b").alias("word")).agg(
+            F.sum(F.col("score") * F.col("share")).alias("s")
+        )
+        scores = sent.select("url", "word", (F.lit(1 - DAMPING) + F.lit(DAMPING) * F.col("s")).alias("score"))
+        if r % 3 == 2:
+            scores = scores.checkpoint()
+    w = Window.partitionBy("url").orderBy(F.col("score").desc(), F.col("word"))
+    ranked = scores.withColumn("kw_rank", F.row_number().over(w)).where(F.col("kw_rank") <= top)
+    return ranked.select("url", F.col("word").alias("keyword"), "score", "kw_rank")
+
+
+def keyword_relations(keywords: DataFrame, topics: DataFrame) -> DataFrame:
+    """(keyword_a, keyword_b, co_docs, topic_overlap, strength) for keywords leading the same documents.
+
+    co_docs counts documents where both are keywords; topic_overlap is the
+    cosine of the two keywords' mean topic mixtures; strength is
+    co_docs * (1 + topic_overlap) / 2.  Pairs come only from within one
+    document's keyword list, so each document adds a bounded number.
+    """
+    a = keywords.select("url", F.col("keyword").alias("keyword_a"))
+    b = keywords.select("url", F.col("keyword").alias("keyword_b"))
+    co = a.join(b, "url").where(F.col("keyword_a") < F.col("keyword_b")).groupBy("keyword_a", "keyword_b").agg(
+        F.count(F.lit(1)).alias("co_docs")
+    )
+    mix = keywords.select("url", "keyword").join(topics, "url").select("keyword", F.posexplode("topics").alias("k", "p"))
+    profile = mix.groupBy("keyword", "k").agg(F.avg("p").alias("p"))
+    pa = profile.select(F.col("keyword").alias("keyword_a"), "k", F.col("p").alias("pa"))
+    pb = profile.select(F.col("keyword").alias("keyword_b"), "k", F.col("p").alias("pb"))
+    sims = (
+        co.select("keyword_a", "keyword_b")
+        .join(pa, "keyword_a")
+        .join(pb, ["keyword_b", "k"])
+        .groupBy("keyword_a", "keyword_b")
+        .agg(
+            F.sum(F.col("pa") * F.col("pb")).alias("dot"),
+            F.sqrt(F.sum(F.col("pa") * F.col("pa"))).alias("na"),
+            F.sqrt(F.sum(F.col("pb") * F.col("pb"))).alias("nb"),
+        )
+        .select("keyword_a", "keyword_b", F.try_divide(F.col("dot"), F.col("na") * F.col("nb")).alias("topic_overlap"))
+    )
+    out = co.join(sims, ["keyword_a", "keyword_b"], "left")
+    strength = F.col("co_docs") * (1 + F.coalesce("topic_overlap", F.lit(0.0))) / 2
+    return out.select("keyword_a", "keyword_b", "co_docs", "topic_overlap", strength.alias("strength"))
+
+
 def hot_spots(
     doc_times: DataFrame,
     doc_terms: DataFrame,

@@ -53,14 +53,17 @@ def index_documents(docs: DataFrame, store_docs: DataFrame, rules: DataFrame, pr
 class IndexInputs:
     """The store, rules and predictions of one data folder, loaded once."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, store_docs: DataFrame | None = None):
+        """``store_docs`` replaces the store folded from the crawl (e.g. a ``DocumentStore``'s documents)."""
         self.spark = spark
         self.root = root
         self.crawl = crawl_of(spark, root)
         self.rules = rules_of(spark, root)
         self.predictions = read_table(spark, root, "tag_predictions")
         self.hashes = read_table(spark, root, "content_hashes")
-        self.store = source_docs(self.crawl).checkpoint()
+        source = [*store.DOC_COLUMNS, *store.SOURCE_COLUMNS]
+        docs = store_docs.select(*source) if store_docs is not None else source_docs(self.crawl)
+        self.store = docs.checkpoint()
         self.as_of = newest_fetch(self.crawl)
 
     def window(self, as_of: dt.datetime, window: dt.timedelta) -> DataFrame:

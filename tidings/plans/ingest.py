@@ -15,7 +15,9 @@ from pyspark.sql import functions as F
 from tidings.functions import labels
 from tidings.functions.text import url_authority
 from tidings.operators import enrich, store, terms
+from tidings.session import scratch_folder
 from tidings.sources import crawl as crawl_src
+from tidings.sources import sinks
 from tidings.sources.rules import RuleSet, as_rule_set, load_rules
 from tidings.tables import read_table
 
@@ -79,6 +81,19 @@ def run_read_upload_hours(spark: SparkSession, root: str) -> DataFrame:
     return crawl_src.read_upload_hours(crawl, start, end)
 
 
+def route_of(reason: F.Column) -> F.Column:
+    """'good' for rows that decoded, else the reject reason."""
+    return F.coalesce(reason, F.lit("good"))
+
+
+def run_write_routed_outputs(spark: SparkSession, root: str) -> DataFrame:
+    """Decoded crawl rows written as one folder per route, then read back."""
+    out = scratch_folder(spark, "routed")
+    decoded = crawl_src.decode_crawl_payloads(crawl_of(spark, root))
+    sinks.write_routed_outputs(decoded.select("url", "batch_hour", "reason"), route_of(F.col("reason")), out)
+    return spark.read.parquet(out).select("route", "url", "batch_hour")
+
+
 def run_crawl_text(spark: SparkSession, root: str) -> DataFrame:
     return crawl_src.crawl_text(crawl_of(spark, root))
 

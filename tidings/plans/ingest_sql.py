@@ -32,6 +32,12 @@ SELECT url, batch_hour, fetched_at,
             WHEN NOT {_VALID} THEN 'decode_failed' END AS reason
 FROM crawl_docs"""
 
+WRITE_ROUTED_OUTPUTS_SQL = f"""
+SELECT CASE WHEN payload IS NULL OR payload = '' THEN 'empty_input'
+            WHEN NOT {_VALID} THEN 'decode_failed' ELSE 'good' END AS route,
+       url, batch_hour
+FROM crawl_docs"""
+
 READ_UPLOAD_HOURS_SQL = """
 SELECT url, batch_hour, fetched_at, global_id, title, paragraphs, lang, inlink_url, breadcrumbs, site_label, payload
 FROM crawl_docs
