@@ -5,7 +5,8 @@ Labels start as the least of a node and its neighbours, then each round
 own label's label.  Pointer jumping makes the number of rounds grow with
 the log of the component diameter.  Every round's labels are checkpointed
 to the shared checkpoint folder, so lineage stays short and a lost
-executor costs at most one round.
+executor costs at most one round.  Independent graphs (``groups``, e.g. one
+per similarity threshold) are solved together in the same rounds.
 """
 
 from __future__ import annotations
@@ -22,34 +23,37 @@ class NoConvergence(RuntimeError):
     """Raised when components are still changing after the round limit."""
 
 
-def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst", max_rounds: int = MAX_ROUNDS) -> DataFrame:
-    """(node, component, component_size) for every node with at least one edge."""
+def connected_components(
+    edges: DataFrame, src: str = "src", dst: str = "dst", max_rounds: int = MAX_ROUNDS, groups: list[str] | None = None
+) -> DataFrame:
+    """(groups..., node, component, component_size) for every node with at least one edge."""
+    g = groups or []
     spark = edges.sparkSession
     checkpoint_root(spark)
-    e = edges.select(F.col(src).alias("u"), F.col(dst).alias("v")).where(
+    e = edges.select(*g, F.col(src).alias("u"), F.col(dst).alias("v")).where(
         F.col("u").isNotNull() & F.col("v").isNotNull() & (F.col("u") != F.col("v"))
     )
-    both = e.unionByName(e.select(F.col("v").alias("u"), F.col("u").alias("v"))).distinct().checkpoint()
-    labels = both.groupBy("u").agg(F.least(F.min("v"), F.first("u")).alias("label")).withColumnRenamed("u", "node")
+    both = e.unionByName(e.select(*g, F.col("v").alias("u"), F.col("u").alias("v"))).distinct().checkpoint()
+    labels = both.groupBy(*g, "u").agg(F.least(F.min("v"), F.first("u")).alias("label")).withColumnRenamed("u", "node")
     labels = labels.checkpoint()
     for _ in range(max_rounds):
-        over_edges = both.join(labels.withColumnRenamed("node", "v"), "v").groupBy("u").agg(
+        over_edges = both.join(labels.withColumnRenamed("node", "v"), [*g, "v"]).groupBy(*g, "u").agg(
             F.min("label").alias("nl")
         )
-        merged = labels.join(over_edges.withColumnRenamed("u", "node"), "node", "left").select(
-            "node", F.least("label", F.coalesce("nl", "label")).alias("label")
+        merged = labels.join(over_edges.withColumnRenamed("u", "node"), [*g, "node"], "left").select(
+            *g, "node", F.least("label", F.coalesce("nl", "label")).alias("label")
         )
-        parent = merged.select(F.col("node").alias("label"), F.col("label").alias("pl"))
-        jumped = merged.join(parent, "label", "left").select(
-            "node", F.least("label", F.coalesce("pl", "label")).alias("label")
+        parent = merged.select(*g, F.col("node").alias("label"), F.col("label").alias("pl"))
+        jumped = merged.join(parent, [*g, "label"], "left").select(
+            *g, "node", F.least("label", F.coalesce("pl", "label")).alias("label")
         ).checkpoint()
-        changed = jumped.join(labels.withColumnRenamed("label", "old"), "node").where(
+        changed = jumped.join(labels.withColumnRenamed("label", "old"), [*g, "node"]).where(
             F.col("label") != F.col("old")
         ).limit(1).count()
         labels = jumped
         if changed == 0:
-            sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
-            return labels.join(sizes, "label").select(
-                "node", F.col("label").alias("component"), "component_size"
+            sizes = labels.groupBy(*g, "label").agg(F.count(F.lit(1)).alias("component_size"))
+            return labels.join(sizes, [*g, "label"]).select(
+                *g, "node", F.col("label").alias("component"), "component_size"
             )
     raise NoConvergence(f"components still changing after {max_rounds} rounds")

@@ -129,19 +129,15 @@ def run_pack_related(spark: SparkSession, root: str) -> DataFrame:
 
 
 def duplicate_clusters(related: DataFrame, levels: tuple[float, ...] = CLUSTER_LEVELS) -> DataFrame:
-    """Connected components of the related-list edges above each level (one run per level)."""
+    """Connected components of the related-list edges above each level, all levels solved together."""
     edges = similarity.similarity_edges(related, levels)
-    out = None
-    for level in levels:
-        comps = graph.connected_components(edges.where(F.col("threshold") == level), "url", "related_url")
-        part = comps.select(
-            F.lit(float(level)).alias("threshold"),
-            F.col("node").alias("url"),
-            F.col("component").alias("cluster_id"),
-            F.col("component_size").cast("bigint").alias("cluster_size"),
-        )
-        out = part if out is None else out.unionByName(part)
-    return out
+    comps = graph.connected_components(edges, "url", "related_url", groups=["threshold"])
+    return comps.select(
+        "threshold",
+        F.col("node").alias("url"),
+        F.col("component").alias("cluster_id"),
+        F.col("component_size").cast("bigint").alias("cluster_size"),
+    )
 
 
 def story_clusters(cosines: DataFrame, threshold: float = STORY_THRESHOLD) -> DataFrame:

@@ -9,6 +9,7 @@ merges them over the last full snapshot, fresh versions winning.
 from __future__ import annotations
 
 import datetime as dt
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -69,8 +70,14 @@ class IndexInputs:
     def window(self, as_of: dt.datetime, window: dt.timedelta) -> DataFrame:
         return store.scan_recent_docs(self.store, as_of, window)
 
+    @cached_property
+    def all_enriched(self) -> DataFrame:
+        """Every stored document, enriched once; windows are filters on this table."""
+        return index_documents(self.store, self.store, self.rules, self.predictions).checkpoint()
+
     def enriched(self, docs: DataFrame) -> DataFrame:
-        return index_documents(docs, self.store, self.rules, self.predictions).checkpoint()
+        """The enriched rows of ``docs`` (a window of the store)."""
+        return self.all_enriched.join(docs.select("url"), "url", "left_semi")
 
     def postings(self, docs: DataFrame, min_list: int = serving.MIN_LIST) -> DataFrame:
         keys = serving.feature_keys(docs)
