@@ -85,7 +85,9 @@ def node_table(spark: SparkSession, model_path: str, dictionary: DataFrame) -> D
         F.col("nodeData.rightChild").cast("int").alias("r"),
         (2.0 * F.col("w") * F.col("nodeData.prediction")).alias("leaf"),
     )
-    names = dictionary.select((F.col("id") - 1).cast("int").alias("fi"), "name")
+    # Only the features the trees split on are looked up: that set is bounded by the model's size.
+    used = F.broadcast(n.where(F.col("l") >= 0).select("fi").distinct())
+    names = dictionary.select((F.col("id") - 1).cast("int").alias("fi"), "name").join(used, "fi", "left_semi")
     leaf = F.col("l") < 0
     return n.join(F.broadcast(names), "fi", "left").select(
         "tree",
@@ -99,33 +101,31 @@ def node_table(spark: SparkSession, model_path: str, dictionary: DataFrame) -> D
     )
 
 
-def tree_expressions(nodes: list) -> list[Column]:
-    """One nested CASE per tree, from collected node rows (the model's size, not the data's)."""
-    by_tree: dict[int, dict[int, object]] = {}
-    for r in nodes:
-        by_tree.setdefault(r["tree"], {})[r["node"]] = r
-    exprs = []
-    for tree in sorted(by_tree):
-        table = by_tree[tree]
-
-        def walk(node_id: int) -> Column:
-            r = table[node_id]
-            if r["leaf_value"] is not None:
-                return F.lit(float(r["leaf_value"]))
-            x = F.col("x")[int(r["feature_index"])]
-            return F.when(x <= F.lit(float(r["threshold"])), walk(r["left"])).otherwise(walk(r["right"]))
-
-        root = min(table)
-        exprs.append(walk(root))
-    return exprs
-
-
-def score_trees(frame: DataFrame, nodes: DataFrame) -> DataFrame:
-    """Adds ``tree_values`` (leaf value per tree) and ``table_probability`` from the node table alone."""
-    rows = nodes.collect()
-    values = F.array(*tree_expressions(rows))
-    margin = F.aggregate(values, F.lit(0.0), lambda acc, v: acc + v)
-    return frame.withColumn("tree_values", values).withColumn("table_probability", 1.0 / (1.0 + F.exp(-margin)))
+def score_trees(frame: DataFrame, nodes: DataFrame, key: str = "event_id", depth: int = DEPTH) -> DataFrame:
+    """Adds ``tree_values`` (leaf value per tree) and ``table_probability`` from the node table alone.
+
+    Every (sample, tree) pair starts at its tree's root and moves one level
+    per step by joining the node table (broadcast: its size is the model's),
+    going left when x[feature] <= threshold.  After ``depth`` + 1 steps every
+    pair sits on a leaf; the leaf values are summed per sample.
+    """
+    table = nodes.select("tree", "node", "feature_index", "threshold", "left", "right", "leaf_value")
+    # One root per tree: a list the size of the model, used as a literal.
+    root_of = {r["tree"]: r["node"] for r in table.groupBy("tree").agg(F.min("node").alias("node")).collect()}
+    start = F.array(*[F.struct(F.lit(t).alias("tree"), F.lit(n).alias("node")) for t, n in sorted(root_of.items())])
+    walk = frame.select(key, "x", F.explode(start).alias("at")).select(key, "x", "at.tree", "at.node")
+    step_table = F.broadcast(table)
+    for _ in range(depth + 1):
+        joined = walk.join(step_table, ["tree", "node"])
+        go_left = F.col("x")[F.col("feature_index")] <= F.col("threshold")
+        nxt = F.when(F.col("leaf_value").isNotNull(), F.col("node")).when(go_left, F.col("left")).otherwise(F.col("right"))
+        walk = joined.select(key, "x", "tree", nxt.alias("node"))
+    leaves = walk.join(step_table.select("tree", "node", "leaf_value"), ["tree", "node"]).select(key, "tree", "leaf_value")
+    per_sample = leaves.groupBy(key).agg(F.sort_array(F.collect_list(F.struct("tree", "leaf_value"))).alias("_v"))
+    values = F.transform("_v", lambda e: e["leaf_value"])
+    scored = per_sample.select(key, values.alias("tree_values"))
+    margin = F.aggregate(F.col("tree_values"), F.lit(0.0), lambda acc, v: acc + v)
+    return frame.join(scored, key).withColumn("table_probability", 1.0 / (1.0 + F.exp(-margin)))
 
 
 def round_probabilities(scored: DataFrame) -> Column:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tidings.functions.samples import sample_features, sample_fields
 from tidings.operators import asof
-from tidings.operators.ranking import positions_in_groups
+from tidings.operators.ranking import positions_in_groups, running_totals
 from tidings.session import checkpoint_root
 
 NEGATIVE_RATE = 0.1
@@ -212,15 +212,15 @@ def rolling_split(labelled: DataFrame, day: dt.date, mode: str = "production") -
 def auc_by(scored: DataFrame, by: list[str], score: str = "score", label: str = "label") -> DataFrame:
     """Rank-sum AUC per group with ties counting half: (by..., n_pos, n_neg, auc).
 
-    Works from a histogram of (group, score) counts, so each group's window
-    holds one row per distinct score.
+    Works from a histogram of (group, score) counts; the negatives below each
+    score come from ``running_totals``, so no group is ordered in one task.
     """
     pos = F.col(label) == "1"
     hist = scored.where(F.col(score).isNotNull()).groupBy(*by, score).agg(
         F.count_if(pos).alias("_pos"), F.count_if(~pos).alias("_neg")
     )
-    below = Window.partitionBy(*by).orderBy(score).rowsBetween(Window.unboundedPreceding, -1)
-    ranked = hist.withColumn("_below", F.coalesce(F.sum("_neg").over(below), F.lit(0)))
+    # Negatives scoring below each distinct score, summed across range partitions.
+    ranked = running_totals(hist, by, score, "_neg", "_below")
     wins = F.col("_pos") * (F.col("_below") + 0.5 * F.col("_neg"))
     agg = ranked.groupBy(*by).agg(
         F.sum("_pos").cast("bigint").alias("n_pos"), F.sum("_neg").cast("bigint").alias("n_neg"), F.sum(wins).alias("_w")

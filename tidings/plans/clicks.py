@@ -144,10 +144,16 @@ def click_training_days(
     return TrainingDays(encoded, dictionary, size)
 
 
+def exposure_days(sessions: DataFrame) -> tuple[dt.date, dt.date]:
+    row = sessions.where(F.col("event_type") == "expose").agg(F.min("event_ts"), F.max("event_ts")).first()
+    return row[0].astimezone(dt.timezone.utc).date(), row[1].astimezone(dt.timezone.utc).date()
+
+
 def run_click_training_day(spark: SparkSession, root: str) -> DataFrame:
-    day = last_exposure_day(read_table(spark, root, "session_log"))
+    """Training samples for every day with exposures in the session log."""
+    first, last = exposure_days(read_table(spark, root, "session_log"))
     out = scratch_folder(spark, "training-days")
-    days = click_training_days(spark, root, day - dt.timedelta(days=2), day, SEED, out)
+    days = click_training_days(spark, root, first, last, SEED, out)
     return days.samples
 
 
