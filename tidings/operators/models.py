@@ -14,7 +14,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml.classification import LinearSVC, NaiveBayes
 from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import IDF, CountVectorizer, HashingTF, StringIndexer, Word2Vec
+from pyspark.ml.feature import IDF, CountVectorizerModel, HashingTF, StringIndexer, Word2Vec
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,6 +28,7 @@ HASH_BITS = 16
 SVM_ITERATIONS = 30
 CATEGORY_HASH_BITS = 12
 TAG_HASH_BITS = 11
+VOCABULARY = 1 << 18
 
 
 def hashed_index(term: F.Column, bits: int = HASH_BITS) -> F.Column:
@@ -172,8 +173,14 @@ def tag_documents(
 
 def doc_topics(counts_corpus: DataFrame, k: int, seed: int, model_path: str | None = None, max_iter: int = 30) -> DataFrame:
     """(url, topics): LDA topic mixtures for documents with at least one token."""
-    docs = counts_corpus.where(F.size("tokens") > 0)
-    cv = CountVectorizer(inputCol="tokens", outputCol="counts", vocabSize=1 << 18).fit(docs)
+    # A fixed row order makes the vocabulary's tie order and the online sampler reproducible.
+    parts = int(counts_corpus.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    docs = counts_corpus.where(F.size("tokens") > 0).repartition(parts, "url").sortWithinPartitions("url")
+    # The vocabulary is ordered by count then term, so term indices (and the model) do not
+    # depend on which task finished first; it is the model's size (one entry per term kept).
+    freq = docs.select(F.explode("tokens").alias("t")).groupBy("t").agg(F.count(F.lit(1)).alias("n"))
+    vocab = [r["t"] for r in freq.orderBy(F.col("n").desc(), F.col("t")).limit(VOCABULARY).collect()]
+    cv = CountVectorizerModel.from_vocabulary(vocab, inputCol="tokens", outputCol="counts")
     counts = cv.transform(docs)
     model = LDA(k=k, seed=seed, maxIter=max_iter, featuresCol="counts", optimizer="online").fit(counts)
     if model_path:
@@ -191,7 +198,10 @@ def doc_embeddings(corpus: DataFrame, dim: int, seed: int, model_path: str | Non
     is rescaled by tokens / tokens-with-vectors; documents without such
     tokens get null.
     """
-    model = Word2Vec(inputCol="tokens", outputCol="w2v", vectorSize=dim, seed=seed, minCount=5, maxIter=1).fit(corpus)
+    # A fixed row order keeps the vocabulary order, and so the vectors, reproducible.
+    parts = int(corpus.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ordered = corpus.repartition(parts, "url").sortWithinPartitions("url")
+    model = Word2Vec(inputCol="tokens", outputCol="w2v", vectorSize=dim, seed=seed, minCount=5, maxIter=1).fit(ordered)
     if model_path:
         model.write().overwrite().save(model_path)
     vocab = model.getVectors().select(F.col("word").alias("token"))

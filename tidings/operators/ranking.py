@@ -50,7 +50,7 @@ def positions_in_groups(
     # A group spans at most a few partitions, so this window is small per group.
     before = Window.partitionBy(*group_cols).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     spans = spans.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0)))
-    joined = tagged.join(spans.select("_part", *group_cols, "_first", "_offset"), ["_part", *group_cols])
+    joined = _join_null_safe(tagged, spans.select("_part", *group_cols, "_first", "_offset"), ["_part", *group_cols])
     pos = (F.col("_offset") + F.col("_idx") - F.col("_first") + 1).cast("int")
     return joined.withColumn(out, pos).drop("_mid", "_part", "_idx", "_first", "_offset")
 
@@ -88,10 +88,20 @@ def running_totals(df: DataFrame, group_cols: list[str], order_col: str, value_c
     totals = tagged.groupBy("_part", *group_cols).agg(F.sum(F.col(value_col).cast("double")).alias("_t"))
     before = Window.partitionBy(*group_cols).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.withColumn("_off", F.coalesce(F.sum("_t").over(before), F.lit(0.0))).drop("_t")
-    joined = locals_.join(offsets, ["_part", *group_cols])
+    joined = _join_null_safe(locals_, offsets, ["_part", *group_cols])
     return joined.withColumn(out, F.col("_off") + F.col("_local")).drop("_part", "_local", "_off")
 
 
+def _join_null_safe(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
+    """Inner join on ``keys`` where null keys match each other (a null group is still a group)."""
+    r = right.select(*[F.col(k).alias(f"_r_{k}") for k in keys], *[c for c in right.columns if c not in keys])
+    cond = None
+    for k in keys:
+        c = left[k].eqNullSafe(r[f"_r_{k}"])
+        cond = c if cond is None else cond & c
+    return left.join(r, cond).drop(*[f"_r_{k}" for k in keys])
+
+
 def top_k_per_group(
     df: DataFrame, group_cols: list[str], order: list[Column], k: int, out: str = "pos", salt_buckets: int = 16
 ) -> DataFrame:
