@@ -18,7 +18,7 @@ from tidings.plans.ingest_sql import (
 AS_OF = "(SELECT max(fetched_at) FROM crawl_docs)"
 
 
-def index_cte(window: str = "TRUE") -> str:
+def index_cte(window: str = "TRUE", as_of: str = AS_OF, min_list: int = 20) -> str:
     """Enriched documents (``idocs``), feature keys (``keys``) and signals (``sig``)."""
     return (
         f"WITH {CORPUS_CTE}, "
@@ -68,10 +68,10 @@ keys AS (
         UNION ALL SELECT url, 'tag:' || unnest(tags) FROM idocs WHERE tags IS NOT NULL)
 ),
 kept AS (
-    SELECT * FROM keys WHERE feature IN (SELECT feature FROM keys GROUP BY feature HAVING count(*) >= 20)
+    SELECT * FROM keys WHERE feature IN (SELECT feature FROM keys GROUP BY feature HAVING count(*) >= {min_list})
 ),
 sig AS (
-    SELECT url, greatest(epoch_us({AS_OF}) - epoch_us(fetched_at), 0) / 1e6 AS age_s,
+    SELECT url, greatest(epoch_us({as_of}) - epoch_us(fetched_at), 0) / 1e6 AS age_s,
            len(list_filter(coalesce(paragraphs, []), lambda p: p IS NOT NULL AND trim(p, {_WS}) <> '')) AS n_par,
            CASE WHEN publisher IS NOT NULL THEN 1.0 ELSE 0.0 END AS has_pub
     FROM idocs
@@ -131,3 +131,22 @@ FROM docs d LEFT JOIN content_hashes h USING (url)
 LEFT JOIN pre USING (url) LEFT JOIN dom USING (url) LEFT JOIN cats c USING (url)
 WHERE d.fetched_at <= {AS_OF} AND d.fetched_at > {AS_OF} - INTERVAL 180 DAY"""
 )
+
+FULL_AS_OF = f"({AS_OF} - INTERVAL 1 DAY)"
+_FULL_WINDOW = f"d.fetched_at <= {FULL_AS_OF} AND d.fetched_at > {FULL_AS_OF} - INTERVAL 180 DAY"
+_FRESH_WINDOW = f"d.fetched_at <= {AS_OF} AND d.fetched_at > {AS_OF} - INTERVAL 86400 SECOND"
+
+# The full snapshot a day before the newest fetch, merged with the last day's postings.
+MERGE_FULL_AND_FRESH_SQL = f"""
+WITH full_rows AS ({index_cte(_FULL_WINDOW, FULL_AS_OF, 20)} SELECT feature, url, score FROM scored),
+fresh_rows AS ({index_cte(_FRESH_WINDOW, AS_OF, 1)} SELECT feature, url, score FROM scored),
+merged AS (
+    SELECT feature, url, score, 'full' AS source FROM full_rows WHERE url NOT IN (SELECT url FROM fresh_rows)
+    UNION ALL
+    SELECT feature, url, score, 'fresh' AS source FROM fresh_rows
+),
+sized AS (SELECT * FROM merged WHERE feature IN (SELECT feature FROM merged GROUP BY feature HAVING count(*) >= 20))
+SELECT feature, url, score, row_number() OVER (PARTITION BY feature ORDER BY score DESC, url) AS rank, source
+FROM sized"""
+
+BUILD_FRESH_INDEX_SQL = f"SELECT feature, url, score, rank FROM ({MERGE_FULL_AND_FRESH_SQL})"
