@@ -4,7 +4,7 @@ All of them index every stored document and score at the newest fetch
 time of the crawl, as the Spark jobs do by default.
 """
 
-from tidings.plans.corpus_sql import CORPUS_CTE, STORE_DOCS_CTE
+from tidings.plans.corpus_sql import CORPUS_CTE, FORWARD_INDEX_SQL, RELATED_ARTICLES_SQL, STORE_DOCS_CTE
 from tidings.plans.ingest_sql import (
     ENRICH_CTE,
     PREDICTIONS_CTE,
@@ -150,3 +150,15 @@ SELECT feature, url, score, row_number() OVER (PARTITION BY feature ORDER BY sco
 FROM sized"""
 
 BUILD_FRESH_INDEX_SQL = f"SELECT feature, url, score, rank FROM ({MERGE_FULL_AND_FRESH_SQL})"
+
+# The published table sizes: feature index, detail, forward index and related lists of the store.
+PUBLISH_SNAPSHOT_SQL = f"""
+WITH counts AS (
+    SELECT 'feature_index' AS name, (SELECT count(*) FROM ({FEATURE_INDEX_SQL})) AS row_count
+    UNION ALL SELECT 'detail', (SELECT count(*) FROM ({DETAIL_TABLES_SQL}))
+    UNION ALL SELECT 'forward_index', (SELECT count(*) FROM ({FORWARD_INDEX_SQL}))
+    UNION ALL SELECT 'related', (SELECT count(*) FROM ({RELATED_ARTICLES_SQL}))
+)
+SELECT name, strftime({AS_OF}, '%Y%m%d%H%M%S') AS version, row_count,
+       (SELECT min(row_count) FROM counts) > 0 AS published
+FROM counts"""
