@@ -94,7 +94,8 @@ def test_downsampling_is_reproducible_and_near_rate(spark):
     kept = a.where("label = '0'").count()
     assert abs(kept - 0.1 * negatives) <= 3 * (negatives * 0.1 * 0.9) ** 0.5
     assert a.where("label = '1'").count() == 4000
-    assert clicks.downsample_negatives(samples, 8).where("label = '0'").count() != kept or True
+    other = {r[1] for r in clicks.downsample_negatives(samples, 8).where("label = '0'").collect()}
+    assert other != {r[1] for r in a.where("label = '0'").collect()}
 
 
 def test_growth_check_flags_repeated_count(spark):
