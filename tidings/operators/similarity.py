@@ -141,12 +141,11 @@ def rerank_related(related: DataFrame, cutoff: float = NEAR_COPY) -> DataFrame:
 
 
 def similarity_edges(related: DataFrame, thresholds: tuple[float, ...] = (0.95, 0.9)) -> DataFrame:
-    """Directed pairs whose raw score is strictly above each threshold."""
-    spark = related.sparkSession
-    levels = spark.createDataFrame([(float(t),) for t in thresholds], "threshold double")
+    """Directed pairs whose raw score is strictly above each threshold (one row per pair and level)."""
+    levels = F.explode(F.array(*[F.lit(float(t)) for t in thresholds])).alias("threshold")
     return (
-        related.join(F.broadcast(levels), F.col("score") > F.col("threshold"))
-        .select("threshold", "url", "related_url", "score")
+        related.select(levels, "url", "related_url", "score")
+        .where(F.col("score") > F.col("threshold"))
     )
 
 
