@@ -332,3 +332,64 @@ SELECT c.url, {_url_host('c.url')} AS host, c.global_id, trim(c.title, {_WS}) AS
        CASE WHEN pre.url IS NOT NULL THEN pre.level ELSE dom.level END AS publisher_level,
        c.fetched_at
 FROM c LEFT JOIN dom USING (url) LEFT JOIN pre USING (url)"""
+
+# Ingest of every upload hour into a store holding only the stored hashes: changed rows,
+# newest per url, cleaned and enriched; classifier labels are not attached (empty).
+_INGEST_DOCS_CTE = f"""
+good AS (SELECT * FROM crawl_docs WHERE {_VALID}),
+changed AS (
+    SELECT g.* FROM good g
+    WHERE NOT EXISTS (SELECT 1 FROM content_hashes h WHERE h.url = g.url AND h.content_md5 = md5(g.payload))
+),
+ranked AS (
+    SELECT *, row_number() OVER (
+        PARTITION BY url ORDER BY fetched_at DESC, batch_hour DESC, payload DESC, title DESC NULLS LAST,
+            global_id DESC NULLS LAST, lang DESC NULLS LAST, site_label DESC NULLS LAST,
+            inlink_url DESC NULLS LAST, paragraphs DESC NULLS LAST, breadcrumbs DESC NULLS LAST) AS rn
+    FROM changed
+),
+docs AS (
+    SELECT url, fetched_at, global_id, title, paragraphs, lang, inlink_url, breadcrumbs, site_label,
+           md5(payload) AS content_md5
+    FROM ranked WHERE rn = 1
+)"""
+
+def _enriched_docs_sql(docs_cte: str) -> str:
+    """The ingest columns of every document of ``docs_cte``: cleaned, with publisher and rule category."""
+    return (
+    f"WITH {docs_cte}, "
+    + ENRICH_CTE.split(STORE_DOCS_CTE + ", ", 1)[1]
+    + f""",
+dom AS (
+    SELECT d.url, arg_max(r.value[1], length(r.key1)) AS publisher,
+           arg_max(TRY_CAST(r.value[3] AS INTEGER), length(r.key1)) AS level
+    FROM docs d JOIN rules r ON r.file = 'publisher_domain'
+         AND ({_url_host('d.url')} = r.key1 OR {_url_host('d.url')} LIKE '%.' || r.key1)
+    GROUP BY d.url
+),
+pre AS (
+    SELECT d.url, arg_max(r.value[1], length(r.key1)) AS publisher,
+           arg_max(TRY_CAST(r.value[3] AS INTEGER), length(r.key1)) AS level
+    FROM docs d JOIN rules r ON r.file = 'publisher_prefix' AND starts_with({_lower_url_host('d.url')}, r.key1)
+    GROUP BY d.url
+)
+SELECT d.url, d.global_id, trim(d.title, {_WS}) AS title,
+       list_filter(coalesce(d.paragraphs, []), lambda p: p IS NOT NULL AND trim(p, {_WS}) <> '') AS paragraphs,
+       d.lang,
+       CASE WHEN pre.url IS NOT NULL THEN pre.publisher ELSE dom.publisher END AS publisher,
+       CASE WHEN pre.url IS NOT NULL THEN pre.level ELSE dom.level END AS publisher_level,
+       c.category_path, c.category_origin, []::VARCHAR[] AS model_categories, d.content_md5, d.fetched_at
+FROM docs d LEFT JOIN pre USING (url) LEFT JOIN dom USING (url) LEFT JOIN cats c USING (url)"""
+    )
+
+
+INGEST_CRAWL_SQL = _enriched_docs_sql(_INGEST_DOCS_CTE)
+
+# Stored documents fetched in the last 86,400 seconds, enriched again with the current rules.
+REPROCESS_STORE_SQL = _enriched_docs_sql(
+    STORE_DOCS_CTE.replace(
+        "FROM ranked WHERE rn = 1",
+        "FROM ranked WHERE rn = 1 AND fetched_at <= (SELECT max(fetched_at) FROM crawl_docs)"
+        " AND fetched_at > (SELECT max(fetched_at) FROM crawl_docs) - INTERVAL 86400 SECOND",
+    )
+)

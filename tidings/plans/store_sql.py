@@ -1,0 +1,5 @@
+"""Reference SQL (DuckDB dialect) for the store jobs; the statements are built beside the other ingest SQL."""
+
+from tidings.plans.ingest_sql import INGEST_CRAWL_SQL, REPROCESS_STORE_SQL
+
+__all__ = ["INGEST_CRAWL_SQL", "REPROCESS_STORE_SQL"]
