@@ -123,6 +123,7 @@ def hot_spots(
         .orderBy(F.col("rate").desc(), F.col("term"))
         .limit(top_terms)
     )
+    # After the limit this window holds at most ``top_terms`` rows, so one partition is enough.
     ranked_terms = hot.withColumn("term_rank", F.row_number().over(Window.orderBy(F.col("rate").desc(), F.col("term"))))
     recent_docs = period.where("in_r").select("url")
     postings = forward.select("term", "url", "weight").join(recent_docs, "url").join(
