@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def utc_session(spark: SparkSession) -> SparkSession:
@@ -33,3 +33,13 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new, unique folder below the checkpoint root for one job run."""
     return f"{checkpoint_root(spark)}/tidings/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def saved(df: DataFrame, purpose: str) -> DataFrame:
+    """The same rows, written once to a new table in the shared folder and read from there.
+
+    Cuts lineage like ``checkpoint()``, but works each row out only once and in columns.
+    """
+    path = scratch_folder(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
