@@ -33,7 +33,10 @@ def _let(value: Column, use: Callable[[Column], Column]) -> Column:
 
 def _shingle_hashes(text: Column) -> Column:
     """One hash for each run of five words; a shorter text is one shingle, and so is an empty one."""
-    words = F.array_remove(F.split(F.lower(F.coalesce(text, F.lit(""))), r"\s+"), "")
+    spaced = F.lower(F.coalesce(text, F.lit("")))
+    for blank in "\n\t\r":
+        spaced = F.replace(spaced, F.lit(blank), F.lit(" "))
+    words = F.array_remove(F.split(spaced, " "), "")
 
     def windows(hashed: Column) -> Column:
         last = F.greatest(F.size(hashed) - SHINGLE_WORDS, F.lit(0))
@@ -47,7 +50,7 @@ def _least_by_bin(hashes: Column) -> Column:
     highest = F.transform(F.sequence(F.lit(-BINS // 2), F.lit(BINS // 2 - 1)), lambda b: F.shiftleft(b.cast("long"), _BELOW).bitwiseOR(F.lit(_LEAST)))
 
     def firsts(ordered: Column) -> Column:
-        first = F.filter(ordered, lambda h, i: (i == 0) | (F.shiftright(h, _BELOW) != F.shiftright(F.get(ordered, i - 1), _BELOW)))
+        first = F.filter(ordered, lambda h, i: F.coalesce(F.shiftright(h.bitwiseXOR(F.get(ordered, i - 1)), _BELOW) != 0, F.lit(True)))
         return F.transform(first, lambda h: F.when(h.bitwiseAND(F.lit(_LEAST)) != _LEAST, h))
 
     return _let(F.sort_array(F.concat(hashes, highest)), firsts)  # a highest value for each bin makes all of them appear
