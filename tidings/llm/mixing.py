@@ -14,13 +14,12 @@ one task.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,12 +27,16 @@ from tidings.session import saved
 from tidings.tables import read_table
 
 #: Labelled documents that the classifier is fitted on, at most.
-SAMPLE_DOCUMENTS = 8_000
+SAMPLE_DOCUMENTS = 6_000
 #: Slots that words are hashed into for the classifier.
 WORD_SLOTS = 1 << 16
 
+#: Bytes that part words, and bytes of ordinary text (those from 128 on belong to letters of other scripts).
+_APART = bytes(c if c > 127 or chr(c).isalnum() else 32 for c in range(256))
+_COMMON = bytes(c for c in range(256) if c > 127 or chr(c).isalnum() or chr(c) in " .,\n\r\t")
+
 #: Shares of the tokens that the domains of labelled documents should have.
-TARGETS = {"clean": 0.75, "poor": 0.23, "toxic": 0.02}
+TARGETS = {"clean": 0.93, "poor": 0.06, "toxic": 0.01}
 
 #: Gradient steps end when no domain's share is further off than this or can't be mended, or after so many steps.
 TOLERANCE, MAX_STEPS = 1e-4, 40
@@ -45,48 +48,83 @@ def quality_domain(quality: str | Column = "quality", toxic: str | Column = "tox
     return F.when(t == 1, "toxic").when(q == 1, "clean").when(q == 0, "poor")
 
 
-def _signs(text: Column) -> Column:
-    """Distinct words of a text, with marks for how repetitive it is and how many odd symbols it has."""
-    words = F.filter(F.split(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}]+"), lambda w: w != "")
+def features(text: str | None) -> tuple[np.ndarray, int]:
+    """Slots of a text's distinct words and of two marks, for its repetition and its odd symbols; and its number of tokens."""
+    data = (text or "").encode("utf-8", "surrogatepass").lower()
+    words = data.translate(_APART).split()
+    distinct = set(words)
+    size = max(len(words), 1)
+    repetition = b"#repetition %d %d" % (10 * len(distinct) // size, size.bit_length())  # long texts repeat more words
+    symbols = b"#symbols %d" % min(20, 40 * len(data.translate(None, _COMMON)) // size)
+    slots = np.fromiter(map(zlib.crc32, [*distinct, repetition, symbols]), np.uint32, len(distinct) + 2) % WORD_SLOTS
+    return slots.astype(np.int32), len(data.split())
+
+
+@dataclass
+class DomainModel:
+    """Multinomial logistic regression on the words of a text: a weight for each slot and domain."""
+
+    weights: np.ndarray
+    bias: np.ndarray
 
-    def marked(w: Column) -> Column:
-        distinct = F.array_distinct(w)
-        size = F.greatest(F.size(w), F.lit(1))
-        variety = F.concat_ws("_", F.floor(10 * F.size(distinct) / size), F.floor(F.log2(size)))  # long texts repeat more words
-        symbols = F.least(F.lit(20), F.floor(40 * F.regexp_count(text, F.lit(r"[^\p{L}\p{N}\s.,]")) / size))
-        return F.concat(distinct, F.array(F.concat(F.lit("#v"), variety), F.concat(F.lit("#s"), F.coalesce(symbols, F.lit(0)))))
+    def probabilities(self, slots: np.ndarray) -> np.ndarray:
+        value = self.bias + self.weights[slots].sum(0)
+        chances = np.exp(value - value.max())
+        return chances / chances.sum()
 
-    return F.element_at(F.transform(F.array(words), marked), 1)
+
+def fit_domains(slots: list[np.ndarray], labels: np.ndarray, domains: int, penalty: float = 1e-3, rounds: int = 120) -> DomainModel:
+    """A model from labelled texts, by gradient descent with a step size for each weight.
+
+    Where the labels name fewer than two domains there is nothing to tell apart: every text belongs to all domains equally.
+    """
+    weights, bias = np.zeros((WORD_SLOTS, domains)), np.zeros(domains)
+    if len(np.unique(labels)) < 2:
+        return DomainModel(weights.astype(np.float32), bias)
+    flat, starts = np.concatenate(slots), np.cumsum([0, *map(len, slots[:-1])])
+    used, flat = np.unique(flat, return_inverse=True)
+    target = np.eye(domains)[labels]
+    held, moved, spread = np.zeros((len(used) + 1, domains)), 0.0, 1e-8
+    for n in range(1, rounds + 1):
+        value = np.add.reduceat(held[flat], starts, axis=0) + held[-1]
+        chances = np.exp(value - value.max(1, keepdims=True))
+        wrong = (chances / chances.sum(1, keepdims=True) - target) / len(labels)
+        each = np.repeat(wrong, np.diff([*starts, len(flat)]), axis=0)
+        slope = np.stack([np.bincount(flat, each[:, d], len(used)) for d in range(domains)], 1) + penalty * held[:-1]
+        slope = np.vstack([slope, wrong.sum(0)])
+        moved, spread = 0.9 * moved + 0.1 * slope, 0.99 * spread + 0.01 * slope**2
+        held -= 0.05 * moved / (1 - 0.9**n) / (np.sqrt(spread / (1 - 0.99**n)) + 1e-6)
+    weights[used] = held[:-1]
+    return DomainModel(weights.astype(np.float32), held[-1])
 
 
 def weigh(docs: DataFrame, labels: DataFrame, domains: list[str], doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """Adds ``probabilities`` (one for each domain, in order) and ``n_tokens`` (words between white space) to ``docs``.
 
     ``labels`` has the document id and ``domain``; at most ``SAMPLE_DOCUMENTS`` of its rows are learned from.
-    Where they name fewer than two domains there is nothing to tell apart, and every document belongs
-    to all domains equally.  Null and empty texts have no tokens.
+    Null and empty texts have no tokens.
     """
-    numbers = F.create_map(*[F.lit(x) for i, d in enumerate(domains) for x in (d, float(i))])
-    drawn = labels.where(F.col("domain").isin(domains)).select(F.col(doc_id).alias("_id"), F.element_at(numbers, F.col("domain")).alias("_label"))
-    drawn = drawn.distinct().orderBy(F.xxhash64("_id"), "_id", "_label").limit(SAMPLE_DOCUMENTS)
-    hashing = HashingTF(inputCol="_signs", outputCol="_features", numFeatures=WORD_SLOTS, binary=True)
-    learned = docs.select(F.col(doc_id).alias("_id"), F.col(text).alias("_text")).join(F.broadcast(drawn), "_id")
-    learned = saved(learned.select("_label", _signs(F.col("_text")).alias("_signs")), "labelled")
-    rows = docs.select(F.struct(*docs.columns).alias("_row"), F.col(text).alias("_text"))
-    if learned.select("_label").distinct().count() < 2:
-        found = rows.withColumn("_known", F.array(*[F.lit(1.0 / len(domains))] * len(domains)))
-    else:
-        model = LogisticRegression(
-            featuresCol="_features", labelCol="_label", probabilityCol="_chances", predictionCol="", rawPredictionCol="",
-            family="multinomial", regParam=1e-3, maxIter=40,
-        ).fit(hashing.transform(learned))
-        found = model.transform(hashing.transform(rows.withColumn("_signs", _signs(F.col("_text")))))
-        found = found.withColumn("_known", vector_to_array("_chances"))
-    padded = F.concat("_known", F.array_repeat(F.lit(0.0), F.lit(len(domains)) - F.size("_known")))  # domains after the last one learned
-    tokens = F.regexp_count(F.coalesce("_text", F.lit("")), F.lit(r"\S+")).cast("long")
-    return found.select("_row.*", padded.alias("_padded"), tokens.alias("_tokens")).withColumns(
-        {"probabilities": F.col("_padded"), "n_tokens": F.col("_tokens")}
-    ).drop("_padded", "_tokens")
+    spark = docs.sparkSession
+    drawn = labels.where(F.col("domain").isin(domains)).select(F.col(doc_id).alias("_id"), F.col("domain").alias("_domain"))
+    drawn = drawn.distinct().orderBy(F.xxhash64("_id"), "_id", "_domain").limit(SAMPLE_DOCUMENTS)
+
+    @F.pandas_udf("array<int>")
+    def slots(texts: pd.Series) -> pd.Series:
+        return pd.Series([features(t)[0] for t in texts], dtype=object)
+
+    sample = docs.select(F.col(doc_id).alias("_id"), F.col(text).alias("_text")).join(F.broadcast(drawn), "_id")
+    learned = sample.select("_domain", slots("_text").alias("_slots")).toPandas()
+    learned = learned.iloc[np.lexsort((learned["_slots"].map(len), learned["_domain"]))]
+    numbers = np.array([domains.index(d) for d in learned["_domain"]], int)
+    model = spark.sparkContext.broadcast(fit_domains([np.asarray(x) for x in learned["_slots"]], numbers, len(domains)))
+
+    @F.pandas_udf("probabilities array<double>, n_tokens long")
+    def judge(texts: pd.Series) -> pd.DataFrame:
+        rows = [(model.value.probabilities(slots), n) for slots, n in map(features, texts)]
+        return pd.DataFrame(rows, columns=["probabilities", "n_tokens"])
+
+    found = docs.withColumn("probabilities", judge.asNondeterministic()(text))
+    return found.withColumn("n_tokens", F.col("probabilities.n_tokens")).withColumn("probabilities", F.col("probabilities.probabilities"))
 
 
 def rates(probabilities: np.ndarray, steps: list[np.ndarray]) -> np.ndarray:
