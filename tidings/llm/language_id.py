@@ -69,7 +69,7 @@ class Grams:
         self.starts = [0]
         for length in range(1, max_length + 1):
             keys = symbols if length == 1 else [b[:-1].astype(np.int64) * self.width + s[length - 1 :] for b, s in zip(before, symbols, strict=True)]
-            found = np.unique(np.concatenate(keys))
+            found = np.unique(np.concatenate([np.zeros(0, np.int64), *keys]))
             step = np.zeros(known * (1 if length == 1 else self.width), np.int32)
             step[found] = np.arange(1, len(found) + 1)
             self.steps.append(step)
@@ -103,6 +103,8 @@ class LanguageModel:
 
     def predict(self, texts: list[str | None]) -> tuple[list[str], np.ndarray]:
         """The language of each text and its score from 0 to 1."""
+        if not self.languages:
+            return [UNDETERMINED] * len(texts), np.zeros(len(texts))
         names, scores = [], []
         for start in range(0, len(texts), BATCH_TEXTS):
             batch = texts[start : start + BATCH_TEXTS]
@@ -116,9 +118,12 @@ class LanguageModel:
 
 
 def fit(texts: list[str], languages: list[str], max_length: int = 3, landmarks: int = LANDMARKS, ridge: float = RIDGE) -> LanguageModel:
-    """A model from labelled texts; the landmarks are spread evenly over the texts in the order given."""
+    """A model from labelled texts; the landmarks are spread evenly over the texts in the order given.
+
+    Without any text the model knows no language and finds every text undetermined.
+    """
     if not texts:
-        raise ValueError("language identification needs labelled texts to learn from")
+        return LanguageModel([], Grams([], 1), np.zeros((1, 0), np.float32), np.zeros(0))
     chosen = np.unique(np.linspace(0, len(texts) - 1, min(landmarks, len(texts))).astype(int))
     grams = Grams([texts[i] for i in chosen], max_length)
     bits = np.zeros((len(texts), grams.count), np.float32)

@@ -102,11 +102,14 @@ def fit_ratios(transitions: DataFrame) -> np.ndarray:
 
     The table of counts has at most two rows for each pair of characters, whatever the corpus.
     """
-    counts = np.full((2, (_SYMBOLS + 1) ** 2), 0.5)
+    counts = np.zeros((2, (_SYMBOLS + 1) ** 2))
     for row in transitions.collect():
         counts[int(row["random"]), row["pair"]] += row["n"]
     counts = counts.reshape(2, _SYMBOLS + 1, _SYMBOLS + 1)[:, :_SYMBOLS, :_SYMBOLS]
-    chances = np.log(counts / counts.sum(2, keepdims=True))
+    # A pair that was hardly ever seen is as likely as its second character is anywhere.
+    alone = counts.sum(1, keepdims=True) + 0.5
+    prior = 2 * alone / alone.sum(2, keepdims=True)
+    chances = np.log((counts + prior) / (counts.sum(2, keepdims=True) + 2))
     return chances[1] - chances[0]
 
 
