@@ -61,3 +61,18 @@ def test_click_model_export_reproduces_model(spark):
     ).count() == 0
     probs = checked.select("model_probability").collect()
     assert all(0 < r[0] < 1 for r in probs)
+
+
+def test_topic_classifiers_recall_their_training_documents(spark):
+    words = {"Sports": "goal match team", "World": "summit border treaty", "Autos": "engine wheel motor"}
+    rows = [(f"{topic}{i}", f"{text} story{i}".split(), [topic]) for topic, text in words.items() for i in range(12)]
+    docs = spark.createDataFrame(rows, "url string, tokens array<string>, category_path array<string>")
+    classifiers = models.TopicClassifiers.fit(docs, docs.select("url", "category_path"))
+    found = {r["url"]: r["model_categories"] for r in classifiers.labels(docs).collect()}
+    assert found == {url: path for url, _, path in rows}
+
+
+def test_a_word_seen_once_has_a_vector(spark):
+    docs = spark.createDataFrame([("a", ["once"]), ("b", ["common", "common"]), ("c", [])], "url string, tokens array<string>")
+    found = {r["url"]: r["embedding"] for r in models.doc_embeddings(docs, 4, 1).collect()}
+    assert len(found["a"]) == 4 and found["c"] is None

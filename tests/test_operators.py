@@ -8,7 +8,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tidings.operators import clicks, graph, quality, similarity, store, vectors
+from tidings.functions.text import decode_payload
+from tidings.operators import clicks, enrich, graph, quality, similarity, store, vectors
 from tidings.sources import formats, partner, sinks
 from tidings.sources.rules import load_rules
 
@@ -150,9 +151,6 @@ def test_rules_last_line_wins_and_conflicts_counted(spark):
 def test_upsert_ignores_order_and_batches(spark, small):
     crawl = spark.read.parquet(f"{small}/crawl_docs.parquet")
     whole = sorted(store.upsert_docs(crawl).collect())
-    halves = crawl.randomSplit([0.5, 0.5], seed=3)
-    merged = store.merge_versions(store.upsert_docs(halves[0]), store.upsert_docs(halves[1]))
-    assert sorted(merged.select(*store.DOC_COLUMNS).collect()) == whole
     assert sorted(store.upsert_docs(crawl.unionAll(crawl).repartition(5)).collect()) == whole
 
 
@@ -188,3 +186,30 @@ def test_publish_failure_leaves_nothing_visible(spark, tmp_path):
     assert sinks.current_version(spark, root) is None
     sinks.publish_snapshot(spark, {"a": (good, ["k"]), "b": (good, ["k"])}, root, "v2", ["a", "b"])
     assert sinks.current_version(spark, root) == "v2"
+
+
+def test_later_store_version_wins_among_equal_fetches(spark):
+    rows = [("a", "2026-03-01", 1, "old"), ("a", "2026-03-01", 2, "again"), ("b", "2026-03-02", 1, "new"), ("b", "2026-03-01", 2, "late")]
+    df = spark.createDataFrame([(u, t, v, x, "h") for u, t, v, x in rows], "url string, fetched_at string, v int, title string, content_md5 string")
+    assert {r["url"]: r["title"] for r in store.newest_versions(df, "v").collect()} == {"a": "again", "b": "new"}
+
+
+def test_components_of_a_long_chain_in_random_order(spark):
+    rng = np.random.default_rng(5)
+    names = [int(x) for x in rng.permutation(5000)]
+    edges = spark.createDataFrame(list(zip(names, names[1:])), "src long, dst long")
+    found = graph.connected_components(edges).groupBy("component", "component_size").count().collect()
+    assert [tuple(r) for r in found] == [(0, 5000, 5000)]
+
+
+def test_rules_may_be_absent(spark):
+    docs = spark.createDataFrame([("http://h.example/a/1", None, None, None)], "url string, inlink_url string, breadcrumbs array<string>, site_label string")
+    rules = load_rules(spark.createDataFrame([("index_scoring", 1, "0\tDEFAULT\t*\t1\t1\t1\t1")], "file string, line_no int, line string"))
+    assert [tuple(r) for r in enrich.apply_rules(docs, rules).collect()] == [("http://h.example/a/1", None, None, None, None)]
+    assert enrich.publisher_by_prefix(docs, rules).first()["publisher"] is None
+    assert enrich.category_by_url_prefix(docs, rules).first()["category_path"] is None
+
+
+def test_payload_with_a_trailing_newline_is_rejected(spark):
+    df = spark.createDataFrame([("aGkaGk=\n",), ("aGkaGkx\n",), ("aGk=",)], "payload string")
+    assert [r[0] for r in df.select(decode_payload(F.col("payload"))).collect()] == [None, None, "hi"]

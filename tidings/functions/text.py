@@ -15,7 +15,7 @@ TOKEN_RUN = r"[\p{L}\p{M}\p{Nd}]+"
 # Splits a token into its Han and non-Han stretches.
 HAN_OR_OTHER = r"\p{IsHan}+|\P{IsHan}+"
 # Base64 alphabet with at most two final padding characters.
-BASE64_SHAPE = r"^[A-Za-z0-9+/]*={0,2}$"
+BASE64_SHAPE = r"^[A-Za-z0-9+/]*={0,2}\z"
 # ASCII white space as Python's str.strip() removes it.
 ASCII_SPACE = " \t\r\n\x0b\x0c"
 

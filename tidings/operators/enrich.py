@@ -13,8 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidings.functions.text import ASCII_SPACE, schemeless_lower_host, strip_ascii, url_host, url_with_lower_host
-from tidings.sources.rules import as_rule_set, split_path
+from tidings.functions.text import ASCII_SPACE, article_text, schemeless_lower_host, strip_ascii, tokens, url_host, url_with_lower_host
+from tidings.sources.rules import RuleSet, as_rule_set, split_path
 
 HANDLER_ORDER = ("inlink", "site_label", "crumbs", "url_prefix")
 
@@ -49,9 +49,7 @@ def publisher_by_domain(urls: DataFrame, rules: DataFrame) -> DataFrame:
 def _longest_prefix(keyed: DataFrame, text: Column, prefix_rules: DataFrame, value_cols: list[str], rules) -> DataFrame:
     """Longest rule prefix of ``text`` per url: cut at every distinct rule length, then equi-join."""
     lengths = [r[0] for r in prefix_rules.select(F.length("prefix")).distinct().collect()]
-    if not lengths:
-        return keyed.select("url").limit(0).withColumn("m", F.lit(None))
-    sizes = F.array(*[F.lit(n) for n in sorted(lengths)])
+    sizes = F.array(*[F.lit(n) for n in sorted(lengths)]).cast("array<int>")
     with_text = keyed.select("url", text.alias("_t"))
     cuts = F.transform(sizes, lambda n: F.when(F.length("_t") >= n, F.substring(F.col("_t"), F.lit(1), n)))
     cands = with_text.select("url", F.explode(cuts).alias("prefix")).where(F.col("prefix").isNotNull())
@@ -179,44 +177,80 @@ def category_by_url_prefix(urls: DataFrame, rules: DataFrame) -> DataFrame:
     )
 
 
+def _candidates(rules: RuleSet) -> Column:
+    """All rule keys that could apply to a document, as (file, key1, key2, weight); of those with a rule, the heaviest wins."""
+    host = url_host(F.col("url"))
+
+    def key(file: str, key1: Column, key2: Column, weight: Column) -> Column:
+        return F.struct(F.lit(file).alias("file"), key1.alias("key1"), key2.alias("key2"), weight.cast("int").alias("weight"))
+
+    def prefixes(file: str, text: Column) -> Column:
+        sizes = F.array(*[F.lit(n) for n in rules.prefix_lengths(file)]).cast("array<int>")
+        return F.transform(F.filter(sizes, lambda n: F.length(text) >= n), lambda n: key(file, F.substring(text, F.lit(1), n), F.lit(""), n))
+
+    trail = F.transform(F.coalesce("breadcrumbs", F.array().cast("array<string>")), lambda c: strip_ascii(c))
+    return F.concat(
+        F.transform(host_suffixes(host), lambda d: key("publisher_domain", d, F.lit(""), F.length(d))),
+        prefixes("publisher_prefix", url_with_lower_host(F.col("url"))),
+        F.array(
+            key("category_inlink", host, url_with_lower_host(F.col("inlink_url")), F.lit(1)),
+            key("category_site_label", host, strip_ascii(F.col("site_label")), F.lit(1)),
+        ),
+        F.transform(trail, lambda _c, i: key("category_crumbs", host, F.array_join(F.slice(trail, 1, i + 1), ","), i + 1)),
+        prefixes("category_url_prefix", schemeless_lower_host(F.col("url"))),
+    )
+
+
+def apply_rules(docs: DataFrame, rules: DataFrame) -> DataFrame:
+    """(url, publisher, publisher_level, category_path, category_origin) of every document, in one pass over them.
+
+    Each document lists the keys of all rules that could apply to it; one join with the rules keeps those that
+    exist, and one grouping by url picks the publisher (a prefix rule before a domain rule) and the category (the
+    first handler that matches); among rules of one kind the longest match wins.
+    """
+    rules = as_rule_set(rules)
+    kinds = ["publisher_domain", "publisher_prefix", *[f"category_{n}" for n in reversed(HANDLER_ORDER)]]
+    rank = F.array_position(F.array(*[F.lit(k) for k in kinds]), F.col("file"))
+    known = rules.table.where(F.col("file").isin(kinds)).select("file", "key1", F.coalesce("key2", F.lit("")).alias("key2"), "value")
+    hits = docs.select("url", F.inline(_candidates(rules))).join(rules.small(known), ["file", "key1", "key2"])
+    publishes, order = F.col("file").startswith("publisher"), F.struct(rank, "weight")
+    won = hits.groupBy("url").agg(
+        F.max_by("value", F.when(publishes, order)).alias("p"), F.max_by(F.struct("file", "value"), F.when(~publishes, order)).alias("c")
+    )
+    return docs.select("url").join(won, "url", "left").select(
+        "url",
+        F.try_element_at("p", F.lit(1)).alias("publisher"),
+        _level(F.col("p")).alias("publisher_level"),
+        split_path(F.try_element_at("c.value", F.lit(1))).alias("category_path"),
+        F.replace("c.file", F.lit("category_"), F.lit("")).alias("category_origin"),
+    )
+
+
 def rule_categories(docs: DataFrame, rules: DataFrame) -> DataFrame:
     """(url, category_path, category_origin): the first handler that matches, in handler order."""
+    return apply_rules(docs, rules).select("url", "category_path", "category_origin")
+
+
+def expand_categories(docs: DataFrame, rules: DataFrame) -> DataFrame:
+    """Adds ``extra_categories``: paths of the expansion rules whose category and keyword a document has, sorted.
+
+    ``docs`` has ``title``, ``paragraphs`` and ``category_path``.  Keywords are looked up in the
+    document's own tokens, so no term leaves its row.
+    """
     rules = as_rule_set(rules)
-    found = {
-        "inlink": category_by_inlink(docs, rules),
-        "site_label": category_by_site_label(docs, rules),
-        "crumbs": category_by_breadcrumb(docs, rules),
-        "url_prefix": category_by_url_prefix(docs, rules),
-    }
-    out = docs.select("url")
-    for name in HANDLER_ORDER:
-        out = out.join(found[name].select("url", F.col("category_path").alias(f"c_{name}")), "url", "left")
-    path = F.coalesce(*[F.col(f"c_{n}") for n in HANDLER_ORDER])
-    origin = F.coalesce(*[F.when(F.col(f"c_{n}").isNotNull(), F.lit(n)) for n in HANDLER_ORDER])
-    return out.select("url", path.alias("category_path"), origin.alias("category_origin"))
-
-
-def expand_categories(categorised: DataFrame, doc_terms: DataFrame, rules: DataFrame) -> DataFrame:
-    """(url, extra_categories): paths added by expansion rules whose category and keyword match."""
-    rules = as_rule_set(rules)
-    expand_rules = rules.small(
-        rules.of("category_expand").select(
-            F.col("key1").alias("joined"),
-            F.lower(F.col("key2")).alias("term"),
+    expansions = rules.of("category_expand").select(
+        F.col("key1").alias("_joined"),
+        F.struct(
+            F.lower("key2").alias("term"),
             F.transform(F.split(F.try_element_at("value", F.lit(1)), ","), lambda p: F.trim(p)).alias("extra"),
-        )
-    )
-    with_path = categorised.where(F.col("category_path").isNotNull()).select(
-        "url", F.array_join("category_path", ":").alias("joined")
-    )
-    hit_terms = doc_terms.select("url", "term").join(F.broadcast(expand_rules.select("term").distinct()), "term")
-    applied = (
-        hit_terms.join(with_path, "url")
-        .join(expand_rules, ["joined", "term"])
-        .select("url", F.explode("extra").alias("extra"))
-        .groupBy("url")
-        .agg(F.array_sort(F.collect_set("extra")).alias("extra_categories"))
-    )
-    return with_path.select("url").join(applied, "url", "left").select(
-        "url", F.coalesce("extra_categories", F.array().cast("array<string>")).alias("extra_categories")
-    )
+        ).alias("rule"),
+    ).groupBy("_joined").agg(F.collect_list("rule").alias("_rules"))
+    joined = docs.withColumn("_joined", F.array_join("category_path", ":")).join(rules.small(expansions), "_joined", "left")
+    words = tokens(article_text(F.col("title"), F.col("paragraphs")))
+    # Binding the tokens to a variable works them out once for all rules.
+    applied = F.transform(F.array(words), lambda w: F.filter("_rules", lambda r: F.array_contains(w, r["term"])))
+    extra = F.flatten(F.transform(F.flatten(applied), lambda r: r["extra"]))
+    none = F.array().cast("array<string>")
+    return joined.withColumn(
+        "extra_categories", F.when(F.col("_rules").isNotNull(), F.array_sort(F.array_distinct(extra))).otherwise(none)
+    ).drop("_joined", "_rules")

@@ -1,45 +1,33 @@
 """Learned text models: topic classifiers, category and tag taggers, topics and embeddings.
 
 All training runs on Spark MLlib.  Features come from the article tokens:
-hashed term frequencies (the hash is Spark's Murmur3, the same one
-``F.hash`` computes) with Spark's IDF, whose formula ln((N + 1)/(df + 1))
-is the corpus IDF.  Classifier scores for every document are computed by
-joining the forward index with the model's weight table, not by shipping
-documents to the driver.
+hashed term frequencies with Spark's IDF, whose formula ln((N + 1)/(df + 1))
+is the corpus IDF.
 """
 
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.ml.classification import LinearSVC, NaiveBayes
+from pyspark.ml.classification import LinearSVC, LinearSVCModel, NaiveBayes
 from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import IDF, CountVectorizerModel, HashingTF, StringIndexer, Word2Vec
+from pyspark.ml.feature import IDF, HashingTF, IDFModel, StringIndexer, Word2Vec
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml.linalg import Vectors, VectorUDT
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidings.functions import labels as label_fns
+from tidings.operators.ranking import positions_in_groups
+from tidings.session import saved
 
 TOPIC_LABELS = ("Entertainment", "Sports", "World", "Autos", "Education", "Lifestyle")
 # Spelling variants of a first category part that name the same topic label.
 TOPIC_ALIASES = {"Auto": "Autos"}
 HASH_BITS = 16
-SVM_ITERATIONS = 30
+SVM_ITERATIONS = 10
 CATEGORY_HASH_BITS = 12
 TAG_HASH_BITS = 11
-VOCABULARY = 1 << 18
-
-
-def hashed_index(term: F.Column, bits: int = HASH_BITS) -> F.Column:
-    """The vector index HashingTF gives a term: Murmur3 (seed 42) of its UTF-8 bytes, mod 2^bits."""
-    return F.pmod(F.hash(term), F.lit(1 << bits))
-
-
-def tfidf_features(corpus: DataFrame, bits: int = HASH_BITS) -> DataFrame:
-    """Adds ``tfidf``: hashed term counts weighted by Spark's IDF over the given documents."""
-    tf = HashingTF(inputCol="tokens", outputCol="tf", numFeatures=1 << bits).transform(corpus)
-    return IDF(inputCol="tf", outputCol="tfidf").fit(tf).transform(tf)
 
 
 def topic_label(path: F.Column) -> F.Column:
@@ -48,56 +36,65 @@ def topic_label(path: F.Column) -> F.Column:
     return alias
 
 
-def train_topic_classifiers(
-    corpus: DataFrame, categories: DataFrame, seed: int, model_root: str | None = None
-) -> DataFrame:
-    """One linear SVM per topic label on rule-labelled documents; returns the weight table.
+class TopicClassifiers:
+    """One linear SVM for each topic label, over hashed term counts weighted by the corpus IDF.
 
-    ``categories`` has (url, category_path).  The result has (label, index,
-    weight) plus an intercept row per label with index -1.
-    """
-    spark = corpus.sparkSession
-    labelled = tfidf_features(corpus.join(categories.where(F.col("category_path").isNotNull()), "url"))
-    labelled = labelled.withColumn("topic", topic_label(F.col("category_path"))).cache()
-    positives = {r["topic"]: r["n"] for r in labelled.groupBy("topic").agg(F.count(F.lit(1)).alias("n")).collect()}
-    n_docs = sum(positives.values())
-    def fit(label: str) -> list[tuple]:
-        if positives.get(label, 0) in (0, n_docs):
-            # One class only: a constant decision, yes exactly when every document is positive.
-            return [(label, -1, 1.0 if positives.get(label, 0) else -1.0)]
-        data = labelled.withColumn("y", (F.col("topic") == label).cast("double"))
-        model = LinearSVC(featuresCol="tfidf", labelCol="y", maxIter=SVM_ITERATIONS, regParam=0.001).fit(data)
-        if model_root:
-            model.write().overwrite().save(f"{model_root}/{label}")
-        coef = model.coefficients.toArray()
-        return [(label, int(i), float(coef[i])) for i in coef.nonzero()[0]] + [(label, -1, float(model.intercept))]
-
-    # The six models are independent; their Spark jobs run side by side.
-    with ThreadPoolExecutor(max_workers=len(TOPIC_LABELS)) as pool:
-        rows = [r for part in pool.map(fit, TOPIC_LABELS) for r in part]
-    labelled.unpersist()
-    return spark.createDataFrame(rows, "label string, index int, weight double")
-
-
-def score_topic_classifiers(corpus: DataFrame, forward: DataFrame, weights: DataFrame) -> DataFrame:
-    """(url, label, margin, yes) for every document and label, by joining the weight table.
-
-    A document without terms gets the intercept, the margin of an empty vector.
+    The same feature steps serve training and scoring.  A label that none or all of the training
+    documents have gets a constant decision.
     """
-    spark = corpus.sparkSession
-    terms = forward.select("url", hashed_index(F.col("term")).alias("index"), "weight")
-    coef = weights.where(F.col("index") >= 0)
-    dots = terms.join(F.broadcast(coef.withColumnRenamed("weight", "w")), "index").groupBy("url", "label").agg(
-        F.sum(F.col("weight") * F.col("w")).alias("dot")
-    )
-    intercepts = weights.where(F.col("index") < 0).select("label", F.col("weight").alias("b"))
-    labels = spark.createDataFrame([(x,) for x in TOPIC_LABELS], "label string")
-    grid = corpus.select("url", F.explode(F.array(*[F.lit(x) for x in TOPIC_LABELS])).alias("label"))
-    scored = grid.join(dots, ["url", "label"], "left").join(F.broadcast(intercepts), "label").join(
-        F.broadcast(labels), "label"
-    )
-    margin = F.coalesce("dot", F.lit(0.0)) + F.col("b")
-    return scored.select("url", "label", margin.alias("margin"), (margin > 0).alias("yes"))
+
+    def __init__(self, idf: IDFModel, models: dict[str, LinearSVCModel | bool]):
+        self.idf, self.models = idf, models
+
+    @staticmethod
+    def counts(corpus: DataFrame) -> DataFrame:
+        return HashingTF(inputCol="tokens", outputCol="tf", numFeatures=1 << HASH_BITS).transform(corpus)
+
+    @classmethod
+    def fit(cls, corpus: DataFrame, categories: DataFrame, model_root: str | None = None) -> TopicClassifiers:
+        """Learns from the documents with a rule category; ``categories`` has (url, category_path)."""
+        counted = cls.counts(corpus)
+        idf = IDF(inputCol="tf", outputCol="tfidf").fit(counted)
+        labelled = idf.transform(counted.join(categories.where(F.col("category_path").isNotNull()), "url"))
+        labelled = labelled.select("tfidf", topic_label(F.col("category_path")).alias("topic")).cache()
+        positives = {r["topic"]: r["n"] for r in labelled.groupBy("topic").agg(F.count(F.lit(1)).alias("n")).collect()}
+        n_docs = sum(positives.values())
+
+        def fit_label(label: str) -> LinearSVCModel | bool:
+            if positives.get(label, 0) in (0, n_docs):
+                return positives.get(label, 0) > 0
+            data = labelled.withColumn("y", (F.col("topic") == label).cast("double"))
+            model = LinearSVC(
+                featuresCol="tfidf", labelCol="y", rawPredictionCol=f"margin_{label}", predictionCol=f"yes_{label}",
+                maxIter=SVM_ITERATIONS, regParam=0.001,
+            ).fit(data)
+            if model_root:
+                model.write().save(f"{model_root}/{label}")
+            return model
+
+        # The six models are independent; their Spark jobs run side by side.
+        with ThreadPoolExecutor(max_workers=len(TOPIC_LABELS)) as pool:
+            models = dict(zip(TOPIC_LABELS, pool.map(fit_label, TOPIC_LABELS), strict=True))
+        labelled.unpersist()
+        return cls(idf, models)
+
+    def score(self, corpus: DataFrame) -> DataFrame:
+        """(url, label, margin, yes) for every document and label."""
+        out = self.idf.transform(self.counts(corpus.select("url", "tokens")))
+        margins = []
+        for label, model in self.models.items():
+            if isinstance(model, bool):
+                margin = F.lit(1.0 if model else -1.0)
+            else:
+                out = model.transform(out)
+                margin = vector_to_array(F.col(f"margin_{label}"))[1]
+            margins.append(F.struct(F.lit(label).alias("label"), margin.alias("margin")))
+        return out.select("url", F.inline(F.array(*margins))).withColumn("yes", F.col("margin") > 0)
+
+    def labels(self, corpus: DataFrame) -> DataFrame:
+        """(url, model_categories): the labels a document's classifiers said yes to, sorted."""
+        said = self.score(corpus).groupBy("url")
+        return said.agg(F.array_sort(F.collect_list(F.when(F.col("yes"), F.col("label")))).alias("model_categories"))
 
 
 def train_naive_bayes(examples: DataFrame, label_col: str, bits: int, model_path: str | None = None):
@@ -173,15 +170,22 @@ def tag_documents(
 
 def doc_topics(counts_corpus: DataFrame, k: int, seed: int, model_path: str | None = None, max_iter: int = 30) -> DataFrame:
     """(url, topics): LDA topic mixtures for documents with at least one token."""
-    # A fixed row order makes the vocabulary's tie order and the online sampler reproducible.
+    docs = counts_corpus.where(F.size("tokens") > 0).select("url", "tokens")
+    terms = docs.select("url", F.explode("tokens").alias("term")).groupBy("url", "term").agg(F.count(F.lit(1)).alias("n"))
+    terms = saved(terms, "topic-terms")
+    # Terms are numbered in their own order, so the model doesn't depend on which task finished first.
+    numbered = saved(positions_in_groups(terms.select("term").distinct().withColumn("all", F.lit(0)), ["all"], [F.col("term")]), "numbered-terms")
+    size = numbered.count()
+
+    @F.udf(VectorUDT())
+    def vector(entries):
+        return Vectors.sparse(size, [(e["at"], float(e["n"])) for e in entries])
+
+    entry = F.struct((F.col("pos") - 1).alias("at"), "n")
+    counts = terms.join(numbered.select("term", "pos"), "term").groupBy("url").agg(F.sort_array(F.collect_list(entry)).alias("entries"))
+    # A fixed row order makes the online sampler reproducible.
     parts = int(counts_corpus.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    docs = counts_corpus.where(F.size("tokens") > 0).repartition(parts, "url").sortWithinPartitions("url")
-    # The vocabulary is ordered by count then term, so term indices (and the model) do not
-    # depend on which task finished first; it is the model's size (one entry per term kept).
-    freq = docs.select(F.explode("tokens").alias("t")).groupBy("t").agg(F.count(F.lit(1)).alias("n"))
-    vocab = [r["t"] for r in freq.orderBy(F.col("n").desc(), F.col("t")).limit(VOCABULARY).collect()]
-    cv = CountVectorizerModel.from_vocabulary(vocab, inputCol="tokens", outputCol="counts")
-    counts = cv.transform(docs)
+    counts = saved(counts.select("url", vector("entries").alias("counts")).repartition(parts, "url").sortWithinPartitions("url"), "topic-counts")
     model = LDA(k=k, seed=seed, maxIter=max_iter, featuresCol="counts", optimizer="online").fit(counts)
     if model_path:
         model.write().overwrite().save(model_path)
@@ -201,7 +205,7 @@ def doc_embeddings(corpus: DataFrame, dim: int, seed: int, model_path: str | Non
     # A fixed row order keeps the vocabulary order, and so the vectors, reproducible.
     parts = int(corpus.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ordered = corpus.repartition(parts, "url").sortWithinPartitions("url")
-    model = Word2Vec(inputCol="tokens", outputCol="w2v", vectorSize=dim, seed=seed, minCount=5, maxIter=1).fit(ordered)
+    model = Word2Vec(inputCol="tokens", outputCol="w2v", vectorSize=dim, seed=seed, minCount=1, maxIter=1, numPartitions=parts).fit(ordered)
     if model_path:
         model.write().overwrite().save(model_path)
     vocab = model.getVectors().select(F.col("word").alias("token"))

@@ -45,18 +45,13 @@ def upsert_docs(crawl: DataFrame) -> DataFrame:
     return current_versions(crawl).select(*DOC_COLUMNS)
 
 
-def merge_versions(store: DataFrame, updates: DataFrame) -> DataFrame:
-    """Upsert ``updates`` into ``store`` (same columns): newest fetched_at per URL wins.
+def newest_versions(rows: DataFrame, version: str) -> DataFrame:
+    """One row per URL: the newest ``fetched_at``, and of equal ones the latest store version.
 
-    Ties go to the greater content hash, so the result does not depend on
-    which side a row came from.
+    So a document that was processed again replaces its earlier row.
     """
-    both = store.unionByName(updates, allowMissingColumns=True)
-    cols = [c for c in both.columns if c != "url"]
-    newest = both.groupBy("url").agg(
-        F.max_by(F.struct(*cols), F.struct("fetched_at", "content_md5")).alias("v")
-    )
-    return newest.select("url", *[F.col("v")[c].alias(c) for c in cols])
+    newest = rows.groupBy("url").agg(F.max_by(F.struct(*rows.columns), F.struct("fetched_at", version, "content_md5")).alias("row"))
+    return newest.select("row.*")
 
 
 def in_window(ts: F.Column, as_of: dt.datetime, window: dt.timedelta) -> F.Column:

@@ -41,14 +41,8 @@ def doc_tags(predictions: DataFrame, store_docs: DataFrame) -> DataFrame:
 
 def index_documents(docs: DataFrame, store_docs: DataFrame, rules: DataFrame, predictions: DataFrame) -> DataFrame:
     """Documents with publisher, category_path, extra_categories and tags."""
-    pubs = enrich.publisher(docs, rules)
-    cats = enrich_documents(docs, rules)
-    tags = doc_tags(predictions, store_docs)
-    return (
-        docs.join(pubs, "url", "left")
-        .join(cats.select("url", "category_path", "extra_categories"), "url", "left")
-        .join(tags, "global_id", "left")
-    )
+    found = enrich_documents(docs, rules).select("url", "publisher", "publisher_level", "category_path", "extra_categories")
+    return docs.join(found, "url", "left").join(doc_tags(predictions, store_docs), "global_id", "left")
 
 
 class IndexInputs:

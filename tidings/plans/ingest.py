@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from tidings.functions import labels
 from tidings.functions.text import url_authority
 from tidings.operators import enrich, store, terms
-from tidings.session import scratch_folder
+from tidings.operators.models import TopicClassifiers
+from tidings.session import saved, scratch_folder
 from tidings.sources import crawl as crawl_src
 from tidings.sources import sinks
 from tidings.sources.rules import RuleSet, as_rule_set, load_rules
@@ -49,26 +50,23 @@ def source_docs(crawl: DataFrame) -> DataFrame:
     return store.current_versions(crawl, extra=("inlink_url", "breadcrumbs", "site_label"))
 
 
-def enrich_documents(docs: DataFrame, rules: RuleSet, model_categories: DataFrame | None = None) -> DataFrame:
-    """Rule category (first handler that matches), expansion categories and classifier labels.
+def topic_classifiers(docs: DataFrame, rules: RuleSet) -> TopicClassifiers:
+    """Topic classifiers learned from the documents that the rules put in a category."""
+    return TopicClassifiers.fit(terms.article_corpus(docs), enrich.rule_categories(docs, rules).select("url", "category_path"))
 
-    ``model_categories`` is an optional (url, model_categories) table from a
-    trained classifier; without it the column is an empty array.
+
+def enrich_documents(docs: DataFrame, rules: RuleSet, classifiers: TopicClassifiers | None = None) -> DataFrame:
+    """Publisher, rule category, expansion categories and classifier labels of every document.
+
+    ``docs`` is read more than once (for its rule keys and for its text), so pass saved rows.  Without
+    ``classifiers``, ``model_categories`` is an empty array.
     """
-    cats = enrich.rule_categories(docs, rules)
-    doc_terms = terms.annotate_terms(terms.article_corpus(docs))
-    extra = enrich.expand_categories(cats, doc_terms, rules)
-    out = cats.join(extra, "url", "left").select(
-        "url",
-        "category_path",
-        "category_origin",
-        F.coalesce("extra_categories", F.array().cast("array<string>")).alias("extra_categories"),
-    )
-    if model_categories is None:
-        return out.withColumn("model_categories", F.array().cast("array<string>"))
-    return out.join(model_categories, "url", "left").withColumn(
-        "model_categories", F.coalesce("model_categories", F.array().cast("array<string>"))
-    )
+    found = docs.select("url", "title", "paragraphs").join(enrich.apply_rules(docs, rules), "url")
+    out = enrich.expand_categories(found, rules).drop("title", "paragraphs")
+    none = F.array().cast("array<string>")
+    if classifiers is None:
+        return out.withColumn("model_categories", none)
+    return out.join(classifiers.labels(terms.article_corpus(docs)), "url", "left").withColumn("model_categories", F.coalesce("model_categories", none))
 
 
 def run_decode_crawl_payloads(spark: SparkSession, root: str) -> DataFrame:
@@ -154,15 +152,16 @@ def run_category_by_url_prefix(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_expand_categories(spark: SparkSession, root: str) -> DataFrame:
-    docs = source_docs(crawl_of(spark, root))
-    rules = rules_of(spark, root)
-    cats = enrich.rule_categories(docs, rules)
-    doc_terms = terms.annotate_terms(terms.article_corpus(docs))
-    return enrich.expand_categories(cats, doc_terms, rules)
+    docs = saved(source_docs(crawl_of(spark, root)), "current-documents")
+    enriched = enrich_documents(docs, rules_of(spark, root))
+    return enriched.where(F.col("category_path").isNotNull()).select("url", "extra_categories")
 
 
 def run_enrich_documents(spark: SparkSession, root: str) -> DataFrame:
-    return enrich_documents(source_docs(crawl_of(spark, root)), rules_of(spark, root))
+    docs = saved(source_docs(crawl_of(spark, root)), "current-documents")
+    rules = rules_of(spark, root)
+    enriched = enrich_documents(docs, rules, topic_classifiers(docs, rules))
+    return enriched.select("url", "category_path", "category_origin", "extra_categories", "model_categories")
 
 
 def run_crawler_host_report(spark: SparkSession, root: str) -> DataFrame:

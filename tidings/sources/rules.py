@@ -1,8 +1,8 @@
 """Publisher, category and scoring rule files, loaded into typed, conflict-free rules.
 
 Rule files are configuration: their size does not grow with the crawl, so
-the typed rules are small enough to broadcast.  ``bounded`` still checks
-the size before a broadcast and falls back to a shuffle join beyond it.
+the typed rules are small enough to broadcast.  ``RuleSet`` still counts
+them before a broadcast and falls back to a shuffle join beyond its limit.
 """
 
 from __future__ import annotations
@@ -101,6 +101,10 @@ class RuleSet:
     def of(self, file: str) -> DataFrame:
         return self.table.where(F.col("file") == file)
 
+    def prefix_lengths(self, file: str) -> list[int]:
+        """The different lengths of a file's prefix rules."""
+        return sorted(r[0] for r in self.of(file).select(F.length("key1")).distinct().collect() if r[0])
+
     def small(self, df: DataFrame) -> DataFrame:
         return F.broadcast(df) if self.rows <= BROADCAST_LIMIT else df
 
@@ -113,11 +117,6 @@ def as_rule_set(rules: "RuleSet | DataFrame") -> RuleSet:
     return RuleSet(table, table.count())
 
 
-def bounded(df: DataFrame, limit: int = BROADCAST_LIMIT) -> DataFrame:
-    """``broadcast(df)`` when a count shows at most ``limit`` rows, else ``df`` for a shuffle join."""
-    return F.broadcast(df) if df.count() <= limit else df
-
-
 def split_path(path: Column) -> Column:
     """'A:B:C' -> ['A', 'B', 'C'], each part trimmed."""
     return F.transform(F.split(path, ":"), lambda p: F.trim(p))
