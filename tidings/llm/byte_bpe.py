@@ -23,20 +23,21 @@ from itertools import pairwise
 
 import ahocorasick
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 import regex
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidings.llm.texts import each
 from tidings.tables import read_table
 
 #: Cuts a text into contractions, words, numbers, symbols and white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 #: Pieces and token pairs that a worker remembers; a memory bound that never changes a result.
-REMEMBERED_PIECES = 100_000
-REMEMBERED_PAIRS = 150_000
+REMEMBERED_PIECES = 80_000
+REMEMBERED_PAIRS = 100_000
 
 
 class BytePairCoder:
@@ -167,9 +168,9 @@ class Vocabulary:
         """Packed token ids of a text column; a null text counts as empty."""
         lines, pattern = self.lines, self.pattern
 
-        @F.pandas_udf("binary")
-        def encode(texts: pd.Series) -> pd.Series:
-            return texts.map(_coder(lines.value, pattern).encode)
+        @F.arrow_udf("binary")
+        def encode(texts: pa.Array) -> pa.Array:
+            return pa.array(map(_coder(lines.value, pattern).encode, each(texts)), pa.binary())
 
         return encode.asNondeterministic()(text)  # or else Spark may encode again for each use of the column
 
@@ -177,9 +178,9 @@ class Vocabulary:
         """UTF-8 bytes that packed token ids stand for."""
         lines, pattern = self.lines, self.pattern
 
-        @F.pandas_udf("binary")
-        def decode(packed: pd.Series) -> pd.Series:
-            return packed.map(_coder(lines.value, pattern).decode)
+        @F.arrow_udf("binary")
+        def decode(packed: pa.Array) -> pa.Array:
+            return pa.array(map(_coder(lines.value, pattern).decode, each(packed)), pa.binary())
 
         return decode.asNondeterministic()(ids)
 

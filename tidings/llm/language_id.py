@@ -19,10 +19,11 @@ from dataclasses import dataclass
 from functools import cache
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidings.llm.texts import each
 from tidings.tables import read_table
 
 #: The language of a text that is null or has no letter.
@@ -172,10 +173,12 @@ def identify(spark: SparkSession, model: LanguageModel, text: str | Column) -> C
     """A struct (lang, score) for a text column; a null text or one without letters is ``und`` with score 0."""
     shared = spark.sparkContext.broadcast(model)  # as large as the bounded sample makes it
 
-    @F.pandas_udf("lang string, score double")
-    def predict(texts: pd.Series) -> pd.DataFrame:
-        names, scores = shared.value.predict(texts.tolist())
-        return pd.DataFrame({"lang": names, "score": scores.astype(float)})
+    @F.arrow_udf("lang string, score double")
+    def predict(texts: pa.Array) -> pa.Array:
+        found = [shared.value.predict(list(each(texts.slice(at, BATCH_TEXTS)))) for at in range(0, len(texts), BATCH_TEXTS)]
+        names = [name for part, _ in found for name in part]
+        scores = np.concatenate([np.zeros(0), *[part for _, part in found]])
+        return pa.StructArray.from_arrays([pa.array(names, pa.string()), pa.array(scores, pa.float64())], ["lang", "score"])
 
     return predict.asNondeterministic()(text)
 

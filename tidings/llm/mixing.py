@@ -20,9 +20,11 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidings.llm.texts import each
 from tidings.session import saved
 from tidings.tables import read_table
 
@@ -108,9 +110,9 @@ def weigh(docs: DataFrame, labels: DataFrame, domains: list[str], doc_id: str =
     drawn = labels.where(F.col("domain").isin(domains)).select(F.col(doc_id).alias("_id"), F.col("domain").alias("_domain"))
     drawn = drawn.distinct().orderBy(F.xxhash64("_id"), "_id", "_domain").limit(SAMPLE_DOCUMENTS)
 
-    @F.pandas_udf("array<int>")
-    def slots(texts: pd.Series) -> pd.Series:
-        return pd.Series([features(t)[0] for t in texts], dtype=object)
+    @F.arrow_udf("array<int>")
+    def slots(texts: pa.Array) -> pa.Array:
+        return pa.array((features(t)[0] for t in each(texts)), pa.list_(pa.int32()))
 
     sample = docs.select(F.col(doc_id).alias("_id"), F.col(text).alias("_text")).join(F.broadcast(drawn), "_id")
     learned = sample.select("_domain", slots("_text").alias("_slots")).toPandas()
@@ -118,10 +120,10 @@ def weigh(docs: DataFrame, labels: DataFrame, domains: list[str], doc_id: str =
     numbers = np.array([domains.index(d) for d in learned["_domain"]], int)
     model = spark.sparkContext.broadcast(fit_domains([np.asarray(x) for x in learned["_slots"]], numbers, len(domains)))
 
-    @F.pandas_udf("probabilities array<double>, n_tokens long")
-    def judge(texts: pd.Series) -> pd.DataFrame:
-        rows = [(model.value.probabilities(slots), n) for slots, n in map(features, texts)]
-        return pd.DataFrame(rows, columns=["probabilities", "n_tokens"])
+    @F.arrow_udf("probabilities array<double>, n_tokens long")
+    def judge(texts: pa.Array) -> pa.Array:
+        rows = ({"probabilities": model.value.probabilities(slots), "n_tokens": n} for slots, n in map(features, each(texts)))
+        return pa.array(rows, pa.struct({"probabilities": pa.list_(pa.float64()), "n_tokens": pa.int64()}))
 
     found = docs.withColumn("probabilities", judge.asNondeterministic()(text))
     return found.withColumn("n_tokens", F.col("probabilities.n_tokens")).withColumn("probabilities", F.col("probabilities.probabilities"))
@@ -195,7 +197,7 @@ def mix(weighted: DataFrame, targets: dict[str, float]) -> DataFrame:
         return pd.Series(rates(np.stack(probabilities), steps) if len(probabilities) else [], dtype=float)
 
     draw = F.xxhash64(*weighted.columns) / F.lit(2.0**64) + 0.5
-    return weighted.withColumn("rate", rated("probabilities")).withColumn("copies", F.floor(F.col("rate") + draw))
+    return weighted.withColumn("rate", rated.asNondeterministic()("probabilities")).withColumn("copies", F.floor(F.col("rate") + draw))
 
 
 def run_mix_domains(spark: SparkSession, folder: str) -> DataFrame:

@@ -16,10 +16,11 @@ import re
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidings.llm.texts import each
 from tidings.tables import read_table
 
 ASSIGNED = re.compile(rb"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.IGNORECASE)
@@ -75,10 +76,10 @@ def _transitions(symbols: np.ndarray) -> np.ndarray:
 def count_transitions(docs: DataFrame, text: str = "text") -> DataFrame:
     """(random, pair, n): counts of neighbouring characters in the random strings and in the ordinary runs of all texts."""
 
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals = np.zeros((2, (_SYMBOLS + 1) ** 2), np.int64)
         for batch in batches:
-            for value in batch["text"]:
+            for value in each(batch.column(0)):
                 data = (value or "").encode("utf-8", "surrogatepass")
                 symbols = _SYMBOL[np.frombuffer(data, np.uint8)]
                 for a, b in _values(data):
@@ -91,9 +92,9 @@ def count_transitions(docs: DataFrame, text: str = "text") -> DataFrame:
                 ordinary = np.cumsum(steps[:-1], dtype=np.int8).astype(bool)
                 totals[0] += _transitions(np.where(ordinary, symbols, _SYMBOLS))
         kind, pair = np.nonzero(totals)
-        yield pd.DataFrame({"random": kind == 1, "pair": pair, "n": totals[kind, pair]})
+        yield pa.RecordBatch.from_pydict({"random": kind == 1, "pair": pair, "n": totals[kind, pair]})
 
-    counted = docs.select(F.col(text).alias("text")).mapInPandas(count, "random boolean, pair long, n long")
+    counted = docs.select(F.col(text).alias("text")).mapInArrow(count, "random boolean, pair long, n long")
     return counted.groupBy("random", "pair").agg(F.sum("n").alias("n"))
 
 
@@ -142,9 +143,10 @@ def redact(text: str | None, spans: list[tuple[str, int, int]], mark: str) -> st
 def secret_spans(spark: SparkSession, ratios: np.ndarray, text: str | Column) -> Column:
     """Spans of the secrets in a text column; a null or empty text has none."""
 
-    @F.pandas_udf(SPANS)
-    def find(texts: pd.Series) -> pd.Series:
-        return texts.map(lambda t: [dict(zip(("kind", "start", "end"), s, strict=True)) for s in find_spans(t, ratios)])
+    @F.arrow_udf(SPANS)
+    def find(texts: pa.Array) -> pa.Array:
+        found = ([dict(zip(("kind", "start", "end"), s, strict=True)) for s in find_spans(t, ratios)] for t in each(texts))
+        return pa.array(found, pa.list_(pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64()})))
 
     return find.asNondeterministic()(text)
 
@@ -152,11 +154,11 @@ def secret_spans(spark: SparkSession, ratios: np.ndarray, text: str | Column) ->
 def redacted_text(spark: SparkSession, ratios: np.ndarray, text: str | Column, mark: str = "[secret]") -> Column:
     """The text column with its secrets replaced by a mark; null stays null."""
 
-    @F.pandas_udf("string")
-    def clean(texts: pd.Series) -> pd.Series:
-        return texts.map(lambda t: redact(t, find_spans(t, ratios), mark))
+    @F.arrow_udf("string")
+    def clean(texts: pa.Array) -> pa.Array:
+        return pa.array((redact(t, find_spans(t, ratios), mark) for t in each(texts)), pa.string())
 
-    return clean(text)
+    return clean.asNondeterministic()(text)
 
 
 def run_scan_for_secrets(spark: SparkSession, folder: str) -> DataFrame:

@@ -17,11 +17,12 @@ from __future__ import annotations
 from itertools import combinations
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidings.llm.texts import each
 from tidings.operators.graph import connected_components
 from tidings.session import saved
 from tidings.tables import read_table
@@ -59,9 +60,9 @@ def fingerprint(text: str | None, shingle_words: int = SHINGLE_WORDS) -> int:
 def simhash(text: str | Column, shingle_words: int = SHINGLE_WORDS) -> Column:
     """The fingerprint of a text column, as the signed 64-bit integer with the same bits."""
 
-    @F.pandas_udf("long")
-    def compute(texts: pd.Series) -> pd.Series:
-        return pd.Series(np.array([fingerprint(t, shingle_words) for t in texts], np.uint64).view(np.int64))
+    @F.arrow_udf("long")
+    def compute(texts: pa.Array) -> pa.Array:
+        return pa.array(np.array([fingerprint(t, shingle_words) for t in each(texts)], np.uint64).view(np.int64))
 
     return compute.asNondeterministic()(text)
 
