@@ -36,8 +36,8 @@ from tidings.tables import read_table
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 #: Pieces and token pairs that a worker remembers; a memory bound that never changes a result.
-REMEMBERED_PIECES = 80_000
-REMEMBERED_PAIRS = 100_000
+REMEMBERED_PIECES = 200_000
+REMEMBERED_PAIRS = 300_000
 
 
 class BytePairCoder:
