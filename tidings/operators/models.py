@@ -53,7 +53,7 @@ class TopicClassifiers:
     @classmethod
     def fit(cls, corpus: DataFrame, categories: DataFrame, model_root: str | None = None) -> TopicClassifiers:
         """Learns from the documents with a rule category; ``categories`` has (url, category_path)."""
-        counted = cls.counts(corpus)
+        counted = cls.counts(corpus.select("url", "tokens"))
         idf = IDF(inputCol="tf", outputCol="tfidf").fit(counted)
         labelled = idf.transform(counted.join(categories.where(F.col("category_path").isNotNull()), "url"))
         labelled = labelled.select("tfidf", topic_label(F.col("category_path")).alias("topic")).cache()
