@@ -68,6 +68,27 @@ def feature_coverage(samples: DataFrame, by: list[str] | None = None) -> DataFra
     return per_name.select(*cols).unionByName(total.select(*cols))
 
 
+def feature_drift(old: DataFrame, new: DataFrame) -> DataFrame:
+    """(name, old_share, new_share, shift): how features differ between two sets of samples.
+
+    A share is the part of the samples that hold the name.  ``shift`` is the greatest distance between the
+    distributions of the name's values on both sides, null when one side has no value.
+    """
+    samples = old.select(F.lit(0).alias("side"), "features").unionByName(new.select(F.lit(1).alias("side"), "features"))
+    totals = samples.agg(F.count_if(F.col("side") == 0), F.count_if(F.col("side") == 1)).first()
+    was, now = F.count_if(F.col("side") == 0), F.count_if(F.col("side") == 1)
+    held = samples.select("side", F.explode(F.array_distinct("features.name")).alias("name")).where(F.col("name").isNotNull())
+    shares = held.groupBy("name").agg((was / max(totals[0], 1)).alias("old_share"), (now / max(totals[1], 1)).alias("new_share"))
+    values = samples.select("side", F.inline("features")).where(F.col("name").isNotNull() & F.col("value").isNotNull() & ~F.isnan("value"))
+    steps = values.groupBy("name", "value").agg(was.alias("was"), now.alias("now"))
+    sizes = steps.groupBy("name").agg(F.sum("was").alias("all_was"), F.sum("now").alias("all_now")).where("all_was > 0 and all_now > 0")
+    # Whole numbers until the last division, so equal distributions have a shift of exactly 0.
+    lead = (F.col("was") * F.col("all_now") - F.col("now") * F.col("all_was")).cast("double")
+    risen = running_totals(steps.join(sizes, "name").withColumn("lead", lead), ["name"], "value", "lead", "before")
+    gap = F.abs(F.col("before") + F.col("lead")) / (F.col("all_was").cast("double") * F.col("all_now"))
+    return shares.join(risen.groupBy("name").agg(F.max(gap).alias("shift")), "name", "left").select("name", "old_share", "new_share", "shift")
+
+
 def extend_dictionary(old: DataFrame, names: DataFrame, order: list[Column] | None = None) -> DataFrame:
     """(name, id, is_new, used): old ids kept, new names numbered after the largest old id.
 
@@ -95,18 +116,33 @@ def with_row_ids(df: DataFrame) -> DataFrame:
     return df.withColumn("row_id", F.monotonically_increasing_id()).checkpoint()
 
 
-def encode_samples(samples: DataFrame, dictionary: DataFrame, on_unknown: str = "fail") -> DataFrame:
+def segment_names(old: DataFrame, samples: DataFrame, segment: str) -> DataFrame:
+    """(segment, name, id): the names that each segment's samples use, numbered for that segment alone.
+
+    Names of the old dictionary keep their id.  The others follow its greatest id, by the first day on which the
+    segment saw them and then by name.
+    """
+    names = samples.select(segment, "day", F.explode("features.name").alias("name")).where(F.col("name").isNotNull())
+    known = names.groupBy(segment, "name").agg(F.min("day").alias("_day")).join(old.select("name", "id"), "name", "left")
+    base = old.agg(F.coalesce(F.max("id"), F.lit(0))).first()[0]
+    added = positions_in_groups(known.where(F.col("id").isNull()), [segment], [F.col("_day"), F.col("name")], "_pos")
+    numbered = added.select(segment, "name", (F.col("_pos") + F.lit(base)).cast("long").alias("id"))
+    return known.where(F.col("id").isNotNull()).select(segment, "name", "id").unionByName(numbered)
+
+
+def encode_samples(samples: DataFrame, dictionary: DataFrame, on_unknown: str = "fail", by: tuple[str, ...] = ()) -> DataFrame:
     """Feature names replaced by ids, order and repeats kept; ``row_id`` identifies samples.
 
     ``on_unknown='fail'`` raises ``UnknownFeature``; ``'drop'`` removes such features.
+    ``by`` names columns that say which of several dictionaries a sample uses.
     """
-    ids = dictionary.select("name", "id")
+    ids = dictionary.select(*by, "name", "id")
     n_names = ids.count()
     lookup = F.broadcast(ids) if n_names <= DICTIONARY_BROADCAST_LIMIT else ids
-    exploded = samples.select("row_id", F.posexplode("features").alias("pos", "f")).select(
-        "row_id", "pos", F.col("f.name").alias("name"), F.col("f.value").alias("value")
+    exploded = samples.select("row_id", *by, F.posexplode("features").alias("pos", "f")).select(
+        "row_id", *by, "pos", F.col("f.name").alias("name"), F.col("f.value").alias("value")
     )
-    joined = exploded.join(lookup, "name", "left")
+    joined = exploded.join(lookup, [*by, "name"], "left")
     if on_unknown == "fail":
         missing = joined.where(F.col("id").isNull()).select("name").limit(1).collect()
         if missing:
@@ -159,7 +195,7 @@ def label_impressions(
     start = dt.datetime.combine(first - dt.timedelta(days=2), dt.time(), dt.timezone.utc)
     end = dt.datetime.combine(last + dt.timedelta(days=1), dt.time(), dt.timezone.utc)
     keys = ["user_id", "item_id"]
-    exp = exposures_of_days(log, first, last).select("event_id", *keys, "event_ts", "platform", "rank_score")
+    exp = exposures_of_days(log, first, last).select("event_id", *keys, "event_ts", "platform", "area", "rank_score")
     window_dumps = dumps.where((F.col("dumped_at") >= F.lit(start)) & (F.col("dumped_at") < F.lit(end)))
     matched = asof.latest_before(
         exp, window_dumps, keys, "event_id", "event_ts", "dump_id", "dumped_at", "dump_id", inclusive=True
@@ -182,7 +218,7 @@ def label_impressions(
     with_dump = labelled.join(dumps.select("dump_id", "request_id", "features"), "dump_id")
     return with_dump.select(
         day.alias("day"), "event_id", "request_id", *keys, label.alias("label"), "features", "event_ts", "platform",
-        "rank_score",
+        "area", "rank_score",
     )
 
 

@@ -226,6 +226,34 @@ def apply_rules(docs: DataFrame, rules: DataFrame) -> DataFrame:
     )
 
 
+def rule_usage(docs: DataFrame, rules: DataFrame) -> DataFrame:
+    """(file, key1, key2, line_no, n_matched, n_decides) of every publisher and category rule.
+
+    A rule matches a document when it is the longest match of its own file, and decides it when no
+    file that goes first has a match.  Rules without documents have zeros.
+    """
+    rules = as_rule_set(rules)
+    # Files that go first come first, publishers and categories apart.
+    orders = [["publisher_prefix", "publisher_domain"], [f"category_{n}" for n in HANDLER_ORDER]]
+    files = [file for order in orders for file in order]
+    known = rules.table.where(F.col("file").isin(files)).select("file", "key1", F.coalesce("key2", F.lit("")).alias("key2"))
+    hits = docs.select("url", F.inline(_candidates(rules))).join(rules.small(known), ["file", "key1", "key2"])
+    rule = F.struct("file", "key1", "key2")
+    won = hits.groupBy("url").agg(*[F.max_by(rule, F.when(F.col("file") == f, F.col("weight"))).alias(f) for f in files])
+    winners = []
+    for order in orders:
+        first = F.coalesce(*order)
+        winners += [F.when(F.col(f).isNotNull(), F.struct(F.col(f).alias("rule"), (first["file"] == f).alias("decides"))) for f in order]
+    used = won.select(F.inline(F.array_compact(F.array(*winners)))).groupBy("rule").agg(
+        F.count(F.lit(1)).alias("n_matched"), F.count_if("decides").alias("n_decides")
+    )
+    every = rules.table.where(F.col("file").isin(files)).withColumn("rule", F.struct("file", "key1", F.coalesce("key2", F.lit("")).alias("key2")))
+    none = F.lit(0).cast("long")
+    return every.join(used, "rule", "left").select(
+        "file", "key1", "key2", "line_no", F.coalesce("n_matched", none).alias("n_matched"), F.coalesce("n_decides", none).alias("n_decides")
+    )
+
+
 def rule_categories(docs: DataFrame, rules: DataFrame) -> DataFrame:
     """(url, category_path, category_origin): the first handler that matches, in handler order."""
     return apply_rules(docs, rules).select("url", "category_path", "category_origin")

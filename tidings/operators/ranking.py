@@ -58,35 +58,21 @@ def positions_in_groups(
 def running_totals(df: DataFrame, group_cols: list[str], order_col: str, value_col: str, out: str = "before") -> DataFrame:
     """Adds ``out``: the sum of ``value_col`` over earlier rows of the group, by ``order_col``.
 
-    ``order_col`` must be distinct within a group.  Rows are range-partitioned
-    and sorted; each partition's running sums are computed in order (the
-    state carries across Arrow batches), and per-(partition, group) totals
-    give each partition's offset, so a large group is spread over tasks.
+    ``order_col`` must be distinct within a group.  Rows are range-partitioned,
+    each range is summed by a window of its own, and per-(range, group) totals
+    give each range's offset, so a large group is spread over tasks.
     """
-    spark = df.sparkSession
-    n = _partitions(df)
     keys = [F.col(c) for c in group_cols]
-    ordered = df.repartitionByRange(n, *keys, F.col(order_col)).sortWithinPartitions(*keys, F.col(order_col))
-    tagged = ordered.withColumn("_part", F.spark_partition_id())
-    checkpoint_root(spark)
-    tagged = tagged.checkpoint(eager=True)
-    schema = f"{tagged.schema.simpleString()[len('struct<'):-1]},_local double"
-
-    def local_sums(batches):
-        carry: dict[tuple, float] = {}
-        for pdf in batches:
-            keys_now = list(zip(*(pdf[c] for c in group_cols))) if group_cols else [()] * len(pdf)
-            vals = pdf[value_col].astype("float64").to_numpy()
-            local = []
-            for k, v in zip(keys_now, vals):
-                prev = carry.get(k, 0.0)
-                local.append(prev)
-                carry[k] = prev + v
-            yield pdf.assign(_local=local)
-
-    locals_ = tagged.mapInPandas(local_sums, schema)
-    totals = tagged.groupBy("_part", *group_cols).agg(F.sum(F.col(value_col).cast("double")).alias("_t"))
-    before = Window.partitionBy(*group_cols).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    ordered = df.repartitionByRange(_partitions(df), *keys, F.col(order_col))
+    checkpoint_root(df.sparkSession)
+    # Range bounds are sampled, so the rows are saved before their range number is used twice.
+    tagged = ordered.withColumn("_part", F.spark_partition_id()).checkpoint(eager=True)
+    value = F.col(value_col).cast("double")
+    earlier = (Window.unboundedPreceding, -1)
+    within = Window.partitionBy("_part", *group_cols).orderBy(order_col).rowsBetween(*earlier)
+    locals_ = tagged.withColumn("_local", F.coalesce(F.sum(value).over(within), F.lit(0.0)))
+    totals = tagged.groupBy("_part", *group_cols).agg(F.sum(value).alias("_t"))
+    before = Window.partitionBy(*group_cols).orderBy("_part").rowsBetween(*earlier)
     offsets = totals.withColumn("_off", F.coalesce(F.sum("_t").over(before), F.lit(0.0))).drop("_t")
     joined = _join_null_safe(locals_, offsets, ["_part", *group_cols])
     return joined.withColumn(out, F.col("_off") + F.col("_local")).drop("_part", "_local", "_off")

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidings.operators import boosting, clicks
-from tidings.session import scratch_folder
+from tidings.session import saved, scratch_folder
 from tidings.sources import sinks
 from tidings.tables import read_table
 
@@ -179,6 +179,42 @@ def train_click_model(spark: SparkSession, root: str, day: dt.date, measure: boo
     return TrainedModel(model, frame, nodes, days, path)
 
 
+SEGMENT = ["platform", "area"]
+
+
+def training_segments(spark: SparkSession, root: str, first: dt.date, last: dt.date, out: str, seed: int = SEED) -> DataFrame:
+    """Encoded samples of first..last for every platform and area, each with its own feature dictionary.
+
+    Below ``out``, LIBSVM text is written by platform, area and day, and the dictionaries by platform and area.
+    """
+    labelled = clicks.with_row_ids(labelled_days(spark, root, first, last).select(*clicks.LABELLED_COLUMNS, *SEGMENT))
+    keyed = labelled.withColumn("segment", F.to_json(F.struct(*SEGMENT)))  # never null, unlike its parts
+    old = read_table(spark, root, "feature_dictionary").select("name", "id")
+    names = saved(clicks.segment_names(old, keyed, "segment"), "segment-names")
+    # As many segments as platforms times countries, whatever the size of the log.
+    segments = [r[0] for r in keyed.select("segment").distinct().collect()]
+    shared = old.select(F.explode(F.array(*[F.lit(s) for s in segments]).cast("array<string>")).alias("segment"), "name", "id")
+    parts = F.from_json("segment", "platform string, area string")
+    shared.unionByName(names).distinct().select(parts.alias("s"), "name", "id").select("s.*", "name", "id").write.mode("overwrite").partitionBy(
+        *SEGMENT
+    ).parquet(f"{out}/dictionary")
+    kept = clicks.downsample_negatives(keyed, seed, content=["day", "event_id", "request_id", "label", "features"])
+    encoded = saved(clicks.encode_samples(kept, names, "drop", ("segment",)).select(*SEGMENT, "day", "event_id", "label", "features"), "segments")
+    sinks.write_libsvm(encoded, f"{out}/libsvm", (*SEGMENT, "day"))
+    return encoded
+
+
+def run_click_training_segments(spark: SparkSession, root: str) -> DataFrame:
+    """Training sets by platform and area for the three newest days of exposures."""
+    day = last_exposure_day(read_table(spark, root, "session_log"))
+    return training_segments(spark, root, day - dt.timedelta(days=2), day, scratch_folder(spark, "segments"))
+
+
+def run_feature_drift(spark: SparkSession, root: str) -> DataFrame:
+    """Features of the archived training samples against those of the ranking server's dumps."""
+    return clicks.feature_drift(parsed_samples(spark, root), read_table(spark, root, "feature_dumps"))
+
+
 def run_train_click_model(spark: SparkSession, root: str) -> DataFrame:
     day = last_exposure_day(read_table(spark, root, "session_log"))
     trained = train_click_model(spark, root, day)

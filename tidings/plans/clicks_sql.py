@@ -106,3 +106,24 @@ w AS (
 SELECT g.platform, g.n_pos, g.n_neg,
        CASE WHEN g.n_pos > 0 AND g.n_neg > 0 THEN coalesce(w.wins, 0) / (g.n_pos * g.n_neg) END AS auc
 FROM g LEFT JOIN w ON g.platform IS NOT DISTINCT FROM w.platform"""
+
+
+FEATURE_DRIFT_SQL = f"""WITH {PARSED_CTE},
+samples AS (
+    SELECT 'old' AS side, row_number() OVER () AS n, features FROM parsed
+    UNION ALL SELECT 'new', dump_id, features FROM feature_dumps
+),
+f AS (SELECT side, n, unnest(features, recursive := true) FROM samples),
+shares AS (
+    SELECT name, count(DISTINCT n) FILTER (WHERE side = 'old') / greatest((SELECT count(*) FROM parsed), 1) AS old_share,
+           count(DISTINCT n) FILTER (WHERE side = 'new') / greatest((SELECT count(*) FROM feature_dumps), 1) AS new_share
+    FROM f WHERE name IS NOT NULL GROUP BY name
+),
+below AS (
+    SELECT DISTINCT name,
+           count(*) FILTER (WHERE side = 'old') OVER upto / nullif(count(*) FILTER (WHERE side = 'old') OVER whole, 0) AS a,
+           count(*) FILTER (WHERE side = 'new') OVER upto / nullif(count(*) FILTER (WHERE side = 'new') OVER whole, 0) AS b
+    FROM f WHERE value IS NOT NULL AND NOT isnan(value)
+    WINDOW upto AS (PARTITION BY name ORDER BY value), whole AS (PARTITION BY name)
+)
+SELECT name, old_share, new_share, max(abs(a - b)) AS shift FROM shares LEFT JOIN below USING (name) GROUP BY ALL"""

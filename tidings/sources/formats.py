@@ -1,8 +1,8 @@
-"""Other input formats: key/value SequenceFiles, '(key,value)' tuple lines, trending-list files."""
+"""Other input formats: key/value SequenceFiles, '(key,value)' tuple lines, versioned snapshots."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 TEXT = "org.apache.hadoop.io.Text"
@@ -31,24 +31,9 @@ def read_tuple_text(spark: SparkSession, paths: list[str]) -> DataFrame:
     )
 
 
-def read_hot_lists(spark: SparkSession, folder: str) -> DataFrame:
-    """(list_name, rank, entry): one entry per non-blank line; the list is the file's name.
-
-    Each list file is small, so it is read whole and its lines numbered in order.
-    """
-    files = spark.read.text(folder, wholetext=True).select("value", F.col("_metadata.file_name").alias("file"))
-    name = F.regexp_replace(F.col("file"), r"\.[^.]*$", "")
-    lines = files.select(name.alias("list_name"), F.posexplode(F.split("value", "\n")).alias("pos", "entry"))
-    kept = lines.select("list_name", "pos", F.trim(F.regexp_replace("entry", "\r$", "")).alias("entry")).where(F.col("entry") != "")
-    w = Window.partitionBy("list_name").orderBy("pos")
-    return kept.select("list_name", F.row_number().over(w).cast("int").alias("rank"), "entry")
-
-
-def load_hot_lists(spark: SparkSession, folder: str, snapshot_root: str, version: str) -> DataFrame:
-    """Replaces the trending-list snapshot: writes the new version, then points ``current`` at it."""
-    lists = read_hot_lists(spark, folder)
-    lists.write.mode("overwrite").parquet(f"{snapshot_root}/versions/{version}")
-    spark.createDataFrame([(version,)], "version string").coalesce(1).write.mode("overwrite").json(
-        f"{snapshot_root}/current"
-    )
-    return spark.read.parquet(f"{snapshot_root}/versions/{version}")
+def replace_snapshot(rows: DataFrame, root: str, version: str) -> DataFrame:
+    """Writes a new version of a snapshot, then points ``current`` at it; earlier versions stay readable."""
+    spark = rows.sparkSession
+    rows.write.mode("overwrite").parquet(f"{root}/versions/{version}")
+    spark.createDataFrame([(version,)], "version string").coalesce(1).write.mode("overwrite").json(f"{root}/current")
+    return spark.read.schema(rows.schema).parquet(f"{root}/versions/{version}")

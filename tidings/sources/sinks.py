@@ -38,11 +38,11 @@ def libsvm_line(label: F.Column, features: F.Column) -> F.Column:
     return F.concat_ws(" ", label, pairs)
 
 
-def write_libsvm(encoded: DataFrame, path: str) -> None:
-    """One text folder per day of (day, label, features) samples."""
-    encoded.select("day", libsvm_line(F.col("label"), F.col("features")).alias("line")).write.mode(
+def write_libsvm(encoded: DataFrame, path: str, by: tuple[str, ...] = ("day",)) -> None:
+    """(label, features) samples as text, in one folder per day or other ``by`` columns."""
+    encoded.select(*by, libsvm_line(F.col("label"), F.col("features")).alias("line")).write.mode(
         "overwrite"
-    ).partitionBy("day").text(path)
+    ).partitionBy(*by).text(path)
 
 
 def read_libsvm(spark: SparkSession, path: str) -> DataFrame:

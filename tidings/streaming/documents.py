@@ -1,6 +1,6 @@
 """The crawl feed as a stream into the document, key and hash tables.
 
-Each micro-batch is diffed against the hashes stored so far, enriched,
+Each micro-batch is diffed against the hashes stored before the stream, enriched,
 and committed to the ``DocumentStore`` (documents, then keys, then
 hashes, then a manifest entry holding the batch id).  A batch replayed
 after a failure finds its id in the manifest and changes nothing, so the
@@ -11,8 +11,8 @@ doubles documents.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from tidings.operators.models import TopicClassifiers
 from tidings.plans.store import STORE_COLUMNS, DocumentStore, ingest_rows
 from tidings.sources.crawl import CRAWL_COLUMNS
 from tidings.sources.rules import RuleSet
@@ -35,13 +35,13 @@ def read_upload_feed(spark: SparkSession, folder: str, files_per_batch: int = 24
     )
 
 
-def stream_documents(feed: DataFrame, doc_store: DocumentStore, rules: RuleSet, checkpoint: str) -> None:
+def stream_documents(feed: DataFrame, doc_store: DocumentStore, rules: RuleSet, checkpoint: str, classifiers: TopicClassifiers | None = None) -> None:
     """Processes everything available in ``feed`` into ``doc_store``, then stops."""
 
     def commit(batch: DataFrame, batch_id: int) -> None:
         if batch_id in doc_store.committed_batches():
             return
-        ingest_rows(doc_store, batch, rules, batch_id)
+        ingest_rows(doc_store, batch, rules, batch_id, classifiers)
 
     query = (
         feed.writeStream.foreachBatch(commit)
@@ -57,7 +57,3 @@ def store_table(doc_store: DocumentStore) -> DataFrame:
     docs = doc_store.docs()
     keys = doc_store.keys()
     return docs.drop("doc_key").join(keys, "url", "left").select(*STORE_COLUMNS)
-
-
-def processed_urls(doc_store: DocumentStore) -> DataFrame:
-    return doc_store.docs().select("url", F.col("fetched_at"))
