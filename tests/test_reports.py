@@ -6,7 +6,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from tidings.operators import clicks, enrich, trending, videos
+from tidings.operators import clicks, enrich, serving, trending, videos
 from tidings.plans import coverage
 from tidings.plans.clicks import labelled_days, last_exposure_day, training_segments
 from tidings.plans.ingest import rules_of, source_docs
@@ -98,3 +98,11 @@ def test_late_click_and_replayed_batch_in_feed_report(spark, tmp_path):
         report.update(late, 1)
     row = report.table().collect()
     assert [(r["exposures"], r["clicked"], r["ctr"]) for r in row] == [(2, 1, 0.5)]
+
+
+def test_fresh_document_without_features_loses_its_old_postings(spark):
+    full = spark.createDataFrame([("tag:a", "u1", 1.0), ("tag:a", "u2", 0.5)], "feature string, url string, score double")
+    fresh = spark.createDataFrame([("tag:a", "u3", 0.7)], "feature string, url string, score double")
+    docs = spark.createDataFrame([("u1",), ("u3",)], "url string")
+    merged = serving.merge_full_and_fresh(full, fresh, docs, min_list=1)
+    assert sorted((r["url"], r["rank"], r["source"]) for r in merged.collect()) == [("u2", 2, "full"), ("u3", 1, "fresh")]

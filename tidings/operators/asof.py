@@ -111,7 +111,3 @@ def earliest_after(
     )
     m = _latest(lt, rt, keys, not strict, bucket_us)
     return m.select(F.col("_lid").alias(left_id), F.timestamp_micros(-F.col("match._t")).alias(right_ts))
-
-
-def day_start(col: Column) -> Column:
-    return F.to_timestamp(F.to_date(col))

@@ -55,7 +55,9 @@ def sample_dictionary(spark: SparkSession, root: str, samples: DataFrame) -> Dat
 
 
 def run_extend_dictionary(spark: SparkSession, root: str) -> DataFrame:
-    return sample_dictionary(spark, root, parsed_samples(spark, root))
+    """The feature dictionary with the names of all samples, written as its new version."""
+    extended = sample_dictionary(spark, root, parsed_samples(spark, root))
+    return sinks.replace_snapshot(extended, scratch_folder(spark, "dictionary"), f"{dt.datetime.now(dt.timezone.utc):%Y%m%d%H%M%S}")
 
 
 def encoded_sample_lines(spark: SparkSession, root: str) -> DataFrame:

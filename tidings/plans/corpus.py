@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidings.operators import graph, similarity, store, terms
+from tidings.session import saved
 from tidings.tables import read_table
 
 CLUSTER_LEVELS = (0.95, 0.9)
@@ -67,6 +68,24 @@ class CorpusIndex:
         return similarity.rerank_related(self.related)
 
 
+def frozen_forward(full: CorpusIndex, docs: DataFrame) -> DataFrame:
+    """Forward index of new documents with the IDF of the full corpus; terms that it doesn't know are dropped."""
+    counted = terms.annotate_terms(terms.article_corpus(docs))
+    return counted.join(full.idf.select("term", "idf", "df"), "term").select(
+        "url", "term", "tf", (F.col("tf") * F.col("idf")).alias("weight"), "df"
+    )
+
+
+def related_to_full(full: CorpusIndex, forward: DataFrame) -> DataFrame:
+    """Related lists of new documents (their ``frozen_forward``) among the documents of the full corpus.
+
+    Which terms find candidates depends on their document frequency in the full corpus.
+    """
+    pairs = similarity.candidate_pairs_between(forward, full.forward)
+    cosines = similarity.cosine_between(pairs, forward, full.forward)
+    return similarity.rerank_related(similarity.related_docs(cosines)).select("url", "rank", "related_url", "score")
+
+
 def store_docs(spark: SparkSession, root: str) -> DataFrame:
     return store.upsert_docs(read_table(spark, root, "crawl_docs"))
 
@@ -151,7 +170,10 @@ def story_clusters(cosines: DataFrame, threshold: float = STORY_THRESHOLD) -> Da
 
 
 def run_near_duplicate_clusters(spark: SparkSession, root: str) -> DataFrame:
-    return duplicate_clusters(corpus_index(spark, root).related)
+    """Near-copy clusters at both levels, written as one table for each."""
+    clusters = duplicate_clusters(corpus_index(spark, root).related).checkpoint()
+    strict, loose = (saved(clusters.where(F.col("threshold") == level), f"clusters-{level}") for level in CLUSTER_LEVELS)
+    return strict.unionByName(loose)
 
 
 def run_story_clusters(spark: SparkSession, root: str) -> DataFrame:

@@ -10,7 +10,7 @@ from tidings.plans.corpus import corpus_index, story_clusters
 from tidings.plans.ingest import crawl_of, newest_fetch, rules_of, source_docs
 from tidings.session import saved, scratch_folder
 from tidings.sources import crawl as crawl_src
-from tidings.sources import formats
+from tidings.sources import sinks
 from tidings.tables import read_table
 
 
@@ -18,7 +18,7 @@ def run_load_hot_lists(spark: SparkSession, root: str) -> DataFrame:
     """Replaces the snapshot of trending lists by the last download of each."""
     lines = read_table(spark, root, "hot_list_lines")
     as_of = lines.agg(F.max("snapshot_at")).first()[0]
-    return formats.replace_snapshot(trending.current_lists(lines, as_of), scratch_folder(spark, "hot-lists"), f"{as_of:%Y%m%d%H%M%S}")
+    return sinks.replace_snapshot(trending.current_lists(lines, as_of), scratch_folder(spark, "hot-lists"), f"{as_of:%Y%m%d%H%M%S}")
 
 
 def run_hot_list_articles(spark: SparkSession, root: str) -> DataFrame:

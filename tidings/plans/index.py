@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidings.operators import enrich, serving, store
-from tidings.plans.corpus import CorpusIndex
+from tidings.plans.corpus import CorpusIndex, frozen_forward, related_to_full
 from tidings.plans.ingest import (
     FRESH_WINDOW,
     FULL_WINDOW,
@@ -100,7 +100,7 @@ def fresh_merge(inputs: IndexInputs, as_of: dt.datetime, full_as_of: dt.datetime
     full = serving.feature_index(full_docs, inputs.rules, full_as_of)
     fresh_docs = inputs.enriched(inputs.window(as_of, FRESH_WINDOW))
     fresh = serving.score_by_rules(inputs.postings(fresh_docs, 1), fresh_docs, inputs.rules, as_of)
-    return serving.merge_full_and_fresh(full, fresh)
+    return serving.merge_full_and_fresh(full, fresh, fresh_docs)
 
 
 def run_merge_full_and_fresh(spark: SparkSession, root: str) -> DataFrame:
@@ -109,10 +109,14 @@ def run_merge_full_and_fresh(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_detail_tables(spark: SparkSession, root: str) -> DataFrame:
+    """The detail table; it and the table of each document's features are written sorted by url."""
     inputs = IndexInputs(spark, root)
     docs = inputs.enriched(inputs.window(inputs.as_of, FULL_WINDOW))
-    keys = store.map_keys(docs, inputs.hashes)
-    return serving.detail_table(docs, keys)
+    detail = serving.detail_table(docs, store.map_keys(docs, inputs.hashes))
+    features = serving.features_table(serving.feature_index(docs, inputs.rules, inputs.as_of))
+    out, version = scratch_folder(spark, "detail"), inputs.as_of.strftime("%Y%m%d%H%M%S")
+    sinks.publish_snapshot(spark, {"detail": (detail, ["url"]), "features": (features, ["url"])}, out, version, ["detail"])
+    return spark.read.parquet(f"{out}/tables/{version}/detail")
 
 
 def run_index_stats(spark: SparkSession, root: str) -> DataFrame:
@@ -155,14 +159,18 @@ def run_build_full_index(spark: SparkSession, root: str) -> DataFrame:
 
 
 def build_fresh_index(inputs: IndexInputs, as_of: dt.datetime, full_as_of: dt.datetime, out: str, version: str) -> DataFrame:
-    """Fresh postings merged over the full snapshot, plus detail and features for fresh documents."""
+    """Fresh postings merged over the full snapshot, plus detail, features, terms and related lists of the fresh documents."""
     merged = fresh_merge(inputs, as_of, full_as_of).checkpoint()
     fresh_docs = inputs.enriched(inputs.window(as_of, FRESH_WINDOW))
     keys = store.map_keys(fresh_docs, inputs.hashes)
+    full = CorpusIndex(inputs.window(full_as_of, FULL_WINDOW).select(*store.DOC_COLUMNS))
+    forward = frozen_forward(full, fresh_docs).checkpoint()
     tables = {
         "feature_index": (merged.select("feature", "url", "score", "rank"), ["feature", "rank"]),
         "detail": (serving.detail_table(fresh_docs, keys), ["url"]),
         "features": (serving.features_table(merged.where(F.col("source") == "fresh")), ["url"]),
+        "forward_index": (forward.select("url", "term", "tf", "weight"), ["url", "term"]),
+        "related": (related_to_full(full, forward), ["url", "rank"]),
     }
     sinks.publish_snapshot(inputs.spark, tables, out, version, ["feature_index"])
     return inputs.spark.read.parquet(f"{out}/tables/{version}/feature_index")

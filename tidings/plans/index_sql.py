@@ -141,7 +141,8 @@ MERGE_FULL_AND_FRESH_SQL = f"""
 WITH full_rows AS ({index_cte(_FULL_WINDOW, FULL_AS_OF, 20)} SELECT feature, url, score FROM scored),
 fresh_rows AS ({index_cte(_FRESH_WINDOW, AS_OF, 1)} SELECT feature, url, score FROM scored),
 merged AS (
-    SELECT feature, url, score, 'full' AS source FROM full_rows WHERE url NOT IN (SELECT url FROM fresh_rows)
+    SELECT feature, url, score, 'full' AS source FROM full_rows WHERE url NOT IN (
+        WITH {STORE_DOCS_CTE} SELECT url FROM docs AS d WHERE {_FRESH_WINDOW})
     UNION ALL
     SELECT feature, url, score, 'fresh' AS source FROM fresh_rows
 ),

@@ -70,7 +70,9 @@ def enrich_documents(docs: DataFrame, rules: RuleSet, classifiers: TopicClassifi
 
 
 def run_decode_crawl_payloads(spark: SparkSession, root: str) -> DataFrame:
-    return crawl_src.decode_crawl_payloads(crawl_of(spark, root))
+    """Decoded crawl rows; good and rejected ones are written as two tables."""
+    good, rejected = crawl_src.split_decoded(crawl_src.decode_crawl_payloads(crawl_of(spark, root)))
+    return saved(good, "decoded").unionByName(saved(rejected, "rejected"))
 
 
 def run_read_upload_hours(spark: SparkSession, root: str) -> DataFrame:
@@ -101,7 +103,11 @@ def run_reject_counts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_upsert_docs(spark: SparkSession, root: str) -> DataFrame:
-    return store.upsert_docs(crawl_of(spark, root))
+    """The document store folded from all fetches, written as a new version, and then the hashes that follow from it."""
+    out, version = scratch_folder(spark, "documents"), f"{dt.datetime.now(dt.timezone.utc):%Y%m%d%H%M%S}"
+    docs = sinks.replace_snapshot(store.upsert_docs(crawl_of(spark, root)), f"{out}/documents", version)
+    sinks.replace_snapshot(docs.select("url", "content_md5"), f"{out}/hashes", version)
+    return docs
 
 
 def run_scan_recent_docs(spark: SparkSession, root: str) -> DataFrame:
@@ -238,4 +244,6 @@ def tag_crawl_documents(crawl: DataFrame, predictions: DataFrame) -> DataFrame:
 
 
 def run_tag_crawl_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Tag output of the crawl; how many rows were dropped, and why, is written beside it."""
+    saved(crawl_src.reject_counts(crawl_of(spark, root)), "dropped-before-tagging")
     return tag_crawl_documents(crawl_of(spark, root), read_table(spark, root, "tag_predictions"))

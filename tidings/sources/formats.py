@@ -1,4 +1,4 @@
-"""Other input formats: key/value SequenceFiles, '(key,value)' tuple lines, versioned snapshots."""
+"""Other input formats: key/value SequenceFiles and '(key,value)' tuple lines."""
 
 from __future__ import annotations
 
@@ -29,11 +29,3 @@ def read_tuple_text(spark: SparkSession, paths: list[str]) -> DataFrame:
     return lines.select(fields.alias("fields")).select(
         F.col("fields")[0].alias("key"), F.slice("fields", 2, F.greatest(F.size("fields") - 1, F.lit(0))).alias("values"), "fields"
     )
-
-
-def replace_snapshot(rows: DataFrame, root: str, version: str) -> DataFrame:
-    """Writes a new version of a snapshot, then points ``current`` at it; earlier versions stay readable."""
-    spark = rows.sparkSession
-    rows.write.mode("overwrite").parquet(f"{root}/versions/{version}")
-    spark.createDataFrame([(version,)], "version string").coalesce(1).write.mode("overwrite").json(f"{root}/current")
-    return spark.read.schema(rows.schema).parquet(f"{root}/versions/{version}")

@@ -49,6 +49,14 @@ def read_libsvm(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path).select(F.col("day").cast("date").alias("day"), F.col("value").alias("line"))
 
 
+def replace_snapshot(rows: DataFrame, root: str, version: str) -> DataFrame:
+    """Writes a new version of a snapshot, then points ``current`` at it; earlier versions stay readable."""
+    spark = rows.sparkSession
+    rows.write.mode("overwrite").parquet(f"{root}/versions/{version}")
+    spark.createDataFrame([(version,)], "version string").coalesce(1).write.mode("overwrite").json(f"{root}/current")
+    return spark.read.schema(rows.schema).parquet(f"{root}/versions/{version}")
+
+
 class PublishFailed(RuntimeError):
     """Raised when a required table is missing or empty; nothing of the version is visible."""
 
@@ -69,7 +77,7 @@ def publish_snapshot(
     """
     n = max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
     counts = {}
-    for name in required:
+    for name in dict.fromkeys([*required, *tables]):
         df, key = tables.get(name, (None, []))
         if df is None:
             counts[name] = 0
@@ -78,7 +86,7 @@ def publish_snapshot(
         df.repartitionByRange(n, *key).sortWithinPartitions(*key).write.mode("overwrite").parquet(path)
         counts[name] = spark.read.parquet(path).count()
     ok = all(counts[name] > 0 for name in required)
-    rows = [(name, version, int(counts[name]), ok) for name in required]
+    rows = [(name, version, int(n), ok) for name, n in counts.items()]
     result = spark.createDataFrame(rows, "name string, version string, row_count bigint, published boolean")
     if ok:
         manifest = result.withColumn("published_at", F.lit(dt.datetime.now(dt.timezone.utc)))
