@@ -15,16 +15,17 @@ from tidings.llm import byte_bpe, language_id, mixing, secrets, simhash
 from tidings.session import saved
 from tidings.tables import read_table
 
-#: Below this score no language that the model knows fits a text.
-LEAST_LANGUAGE_SCORE = 0.3
-
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drops documents without letters or in no known language; the others get their predicted language."""
+    """Drops documents without letters or in no learned language; the others get their predicted language.
+
+    When no document tells its language, none can be learned, and every document with letters stays as it is.
+    """
     model = language_id.fit_from_documents(docs)
-    found = docs.withColumn("lang", language_id.identify(spark, model, "text"))
-    kept = found.where((F.col("lang.lang") != language_id.UNDETERMINED) & (F.col("lang.score") >= LEAST_LANGUAGE_SCORE))
-    return kept.withColumn("lang", F.col("lang.lang"))
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = docs.withColumns({"lang": language_id.identify(spark, model, "text")["lang"], "_learned": language_id.in_learned_language(spark, model, "text")})
+    return found.where("_learned").drop("_learned")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

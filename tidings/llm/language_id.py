@@ -11,6 +11,10 @@ The kernel is linear in the presence bits, so the fitted landmarks and
 regressions fold into one weight for each n-gram and language.  Texts are scored
 in batches: a matrix of presence bits times the matrix of weights.  N-grams that
 no landmark has can't add to a kernel value and are left out of the matrix.
+
+The scores only compare the learned languages with each other.  Whether a text is in any of them
+shows in how common its n-grams are among a language's texts.  How far a text may fall short of
+the usual is set on the labelled texts, each judged as if it had not been learned from.
 """
 
 from __future__ import annotations
@@ -35,9 +39,12 @@ SAMPLE_CHARS = 20_000
 #: Landmarks among the sampled texts, and the ridge penalty.
 LANDMARKS = 240
 RIDGE = 1e-3
+#: A text is in no learned language when it falls short this many times as far as all but a hundredth of the held-out texts.
+MARGIN = 3.0
 
 #: Characters and texts that are turned into n-grams at once; memory bounds that never change a result.
 CHUNK_CHARS = 1 << 20
+COVER_CHARS = 1 << 16
 BATCH_TEXTS = 64
 
 
@@ -51,6 +58,11 @@ def _points(text: str | None) -> np.ndarray:
     return np.frombuffer((text or "").lower().encode("utf-32-le", "surrogatepass"), "<u4")
 
 
+def _framed(points: np.ndarray) -> np.ndarray:
+    """A text between two spaces, so that short words have long n-grams too."""
+    return np.concatenate([[32], points, [32]])
+
+
 class Grams:
     """Numbers the n-grams of the landmarks: step n maps (number of an (n-1)-gram, next character) to that of an n-gram.
 
@@ -92,6 +104,29 @@ class Grams:
         row[self.starts[:-1]] = 0
         return lettered
 
+    def longest(self, points: np.ndarray) -> np.ndarray:
+        """The numbers of the longest n-grams at every place of a text."""
+        symbols = self.symbol[points]
+        gram = self.steps[0][symbols]
+        for n, step in enumerate(self.steps[1:], 1):
+            gram = step[gram[:-1] * np.int64(self.width) + symbols[n:]]
+        return gram
+
+
+@dataclass
+class Coverage:
+    """The share of each language's texts that have an n-gram, and what is usual for a text's mean share."""
+
+    shares: np.ndarray
+    mean: float = 0.0
+    between: float = 0.0
+    within: float = 0.0
+    limit: float = np.inf
+
+    def shortfall(self, share: np.ndarray, places: np.ndarray) -> np.ndarray:
+        """How far mean shares lie below the usual, in deviations; short texts vary more."""
+        return (self.mean - share) / np.sqrt(np.maximum(self.between + self.within / places, 1e-9))
+
 
 @dataclass
 class LanguageModel:
@@ -101,6 +136,19 @@ class LanguageModel:
     grams: Grams
     weights: np.ndarray
     intercepts: np.ndarray
+    coverage: Coverage
+
+    def covers(self, text: str | None) -> bool:
+        """Whether a text with letters is in a language that the model has learned."""
+        points = _points(text)
+        letters = _letters()[points]
+        if not letters.any() or not self.grams.symbol[points[letters]].any():
+            return False
+        points, overlap = _framed(points), len(self.grams.steps) - 1
+        total, places = np.zeros(len(self.languages)), max(1, len(points) - overlap)
+        for start in range(0, places, COVER_CHARS):
+            total += self.coverage.shares[self.grams.longest(points[start : start + COVER_CHARS + overlap])].sum(0, dtype=np.float64)
+        return bool(self.coverage.shortfall(total.max() / places, places) <= self.coverage.limit)
 
     def predict(self, texts: list[str | None]) -> tuple[list[str], np.ndarray]:
         """The language of each text and its score from 0 to 1."""
@@ -118,18 +166,42 @@ class LanguageModel:
         return names, np.concatenate(scores) if scores else np.zeros(0)
 
 
+def _coverage(grams: Grams, bits: np.ndarray, texts: list[str], languages: list[str]) -> Coverage:
+    """Learns shares from all texts, and the limit from each text against the others."""
+    names, own = np.unique(languages, return_inverse=True)
+    sizes = np.bincount(own)
+    present = bits[:, grams.starts[-2] :]
+    counts = np.stack([present[own == i].sum(0) for i in range(len(names))], 1)
+    found = []
+    for text, bit, i in zip(texts, present, own, strict=True):
+        if sizes[i] > 1:
+            gram = grams.longest(_framed(_points(text)))
+            others = counts[gram]
+            others[:, i] -= bit[gram]
+            share = others / (sizes - (np.arange(len(names)) == i))
+            best = share[:, share.mean(0).argmax()]
+            found.append((best.mean(), best.var(), len(best)))
+    coverage = Coverage((counts / sizes).astype(np.float32))
+    if found:
+        means, variances, places = np.array(found).T
+        coverage.mean, coverage.between, coverage.within = means.mean(), means.var(), variances.mean()
+        coverage.limit = MARGIN * max(1.0, np.quantile(coverage.shortfall(means, places), 0.99))
+    return coverage
+
+
 def fit(texts: list[str], languages: list[str], max_length: int = 3, landmarks: int = LANDMARKS, ridge: float = RIDGE) -> LanguageModel:
     """A model from labelled texts; the landmarks are spread evenly over the texts in the order given.
 
     Without any text the model knows no language and finds every text undetermined.
     """
     if not texts:
-        return LanguageModel([], Grams([], 1), np.zeros((1, 0), np.float32), np.zeros(0))
+        return LanguageModel([], Grams([], 1), np.zeros((1, 0), np.float32), np.zeros(0), Coverage(np.zeros((1, 0), np.float32)))
     chosen = np.unique(np.linspace(0, len(texts) - 1, min(landmarks, len(texts))).astype(int))
     grams = Grams([texts[i] for i in chosen], max_length)
     bits = np.zeros((len(texts), grams.count), np.float32)
     for i, text in enumerate(texts):
         grams.present(text, bits[i])
+    coverage = _coverage(grams, bits, texts, languages)
     bits /= np.sqrt(np.maximum(bits.sum(1, keepdims=True), 1))
     marks = bits[chosen]
     values, vectors = np.linalg.eigh((marks @ marks.T).astype(np.float64))
@@ -141,7 +213,7 @@ def fit(texts: list[str], languages: list[str], max_length: int = 3, landmarks:
     middle, mean = features.mean(0), target.mean(0)
     centred = features - middle
     solved = np.linalg.solve(centred.T @ centred + ridge * len(texts) * np.eye(centred.shape[1]), centred.T @ (target - mean))
-    return LanguageModel(names, grams, (marks.T @ (whiten @ solved)).astype(np.float32), mean - middle @ solved)
+    return LanguageModel(names, grams, (marks.T @ (whiten @ solved)).astype(np.float32), mean - middle @ solved, coverage)
 
 
 def labelled_sample(docs: DataFrame, text: str, lang: str, per_language: int = SAMPLE_TEXTS) -> tuple[list[str], list[str]]:
@@ -183,6 +255,17 @@ def identify(spark: SparkSession, model: LanguageModel, text: str | Column) -> C
     return predict.asNondeterministic()(text)
 
 
+def in_learned_language(spark: SparkSession, model: LanguageModel, text: str | Column) -> Column:
+    """Whether a text column is in a language that the model has learned; false for null and texts without letters."""
+    shared = spark.sparkContext.broadcast(model)
+
+    @F.arrow_udf("boolean")
+    def check(texts: pa.Array) -> pa.Array:
+        return pa.array((shared.value.covers(t) for t in each(texts)), pa.bool_())
+
+    return check.asNondeterministic()(text)
+
+
 def fit_from_documents(docs: DataFrame, text: str = "text", lang: str = "lang") -> LanguageModel:
     """A model from the documents whose language is given."""
     return fit(*labelled_sample(docs, text, lang))
