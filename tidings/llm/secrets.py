@@ -6,8 +6,9 @@ Three known formats are found by pattern: values assigned to names such as
 For everything else, two Markov models of characters judge each long unbroken
 run of letters, digits and key punctuation: one learned from random strings (the
 values that the known formats have found), one from ordinary words and
-identifiers (all other runs).  A run counts as a secret when its logarithmic
-likelihood under the first model exceeds that under the second by ``THRESHOLD``.
+identifiers (all other runs).  A stretch of a run counts as a secret when its logarithmic
+likelihood under the first model exceeds that under the second by ``THRESHOLD``, whatever
+path or identifier it stands in.
 """
 
 from __future__ import annotations
@@ -34,10 +35,11 @@ KINDS = ("assign", "access", "hex", "random")
 
 #: Characters of the runs that the Markov models judge.
 ALPHABET = b"ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_-"
-#: Least length of a run to learn from and to judge, and the least log-likelihood ratio of a secret.
+#: Least length of a run to learn from and of a stretch to judge, and the least log-likelihood ratio of a secret.
 LEAST_LEARNED, LEAST_JUDGED, THRESHOLD = 6, 20, 30.0
 
 _SYMBOLS = len(ALPHABET)
+_PUNCTUATION = ALPHABET.index(b"+")
 _SYMBOL = np.full(256, _SYMBOLS, np.uint8)
 _SYMBOL[np.frombuffer(ALPHABET, np.uint8)] = np.arange(_SYMBOLS)
 _HEX = np.isin(np.arange(256), np.frombuffer(b"0123456789abcdef", np.uint8))
@@ -114,14 +116,48 @@ def fit_ratios(transitions: DataFrame) -> np.ndarray:
     return chances[1] - chances[0]
 
 
+def _random_stretches(symbols: np.ndarray, ratios: np.ndarray) -> list[tuple[int, int]]:
+    """The stretches of a run that look random, each in whole words.
+
+    The best stretch is taken first, then those of what is left on either side of it.  Words too short to
+    tell random from ordinary go with the stretch beside them: punctuation may have cut them off a key.
+    """
+    sums = np.concatenate([[0.0], np.cumsum(ratios[symbols[:-1], symbols[1:]])])
+    edges = np.concatenate([[-1], np.flatnonzero(symbols >= _PUNCTUATION), [len(symbols)]])
+    sizes = np.diff(edges) - 1
+    found, left = [], [(0, len(symbols))]
+    while left:
+        a, b = left.pop()
+        if b - a < LEAST_JUDGED:
+            continue
+        least = np.minimum.accumulate(sums[a : b - LEAST_JUDGED + 1])
+        gains = sums[a + LEAST_JUDGED - 1 : b] - least
+        last = int(gains.argmax())
+        if gains[last] < THRESHOLD:
+            continue
+        start, end = a + int(sums[a : a + last + 1].argmin()), a + last + LEAST_JUDGED
+        first, final = int(np.searchsorted(edges, start, "right")) - 1, int(np.searchsorted(edges, end - 1)) - 1
+        first += edges[first + 1] - start == 1 < sizes[first]  # no more than the last letter of a word
+        final -= end - 1 - edges[final] == 1 < sizes[final]
+        while first > 0 and sizes[first - 1] < LEAST_LEARNED:
+            first -= 1
+        while final < len(sizes) - 1 and sizes[final + 1] < LEAST_LEARNED:
+            final += 1
+        start, end = max(a, int(edges[first]) + 1), min(b, int(edges[final + 1]))
+        found.append((start, end))
+        left += [(a, start), (end, b)]
+    return found
+
+
 def find_spans(text: str | None, ratios: np.ndarray) -> list[tuple[str, int, int]]:
     """All spans of a text in code points, by start and then by kind; random ones never overlap a known one."""
     data = (text or "").encode("utf-8", "surrogatepass")
     spans = known_spans(data)
     symbols = _SYMBOL[np.frombuffer(data, np.uint8)]
+    for _, a, b in spans:
+        symbols[a:b] = _SYMBOLS
     for a, b in _runs(symbols < _SYMBOLS, LEAST_JUDGED):
-        if ratios[symbols[a : b - 1], symbols[a + 1 : b]].sum() >= THRESHOLD and not any(a < e and s < b for _, s, e in spans):
-            spans.append(("random", int(a), int(b)))
+        spans += [("random", int(a) + s, int(a) + e) for s, e in _random_stretches(symbols[a:b], ratios)]
     if not spans or len(data) == len(text):
         return sorted(spans, key=lambda s: (s[1], KINDS.index(s[0])))
     points = np.concatenate([[0], np.cumsum((np.frombuffer(data, np.uint8) & 0xC0) != 0x80)])
