@@ -29,9 +29,15 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keeps the document with the least id of each group of near-duplicates; documents without an id stay."""
-    groups = simhash.near_duplicates(docs).where(F.col("doc_id") != F.col("component_id"))
-    return docs.join(groups.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    """Keeps one row of each group of near-duplicates: the one with the least id, or any if none has an id.
+
+    Rows are told apart by keys of their own, since ids can be missing or repeated.
+    """
+    keyed = saved(docs.select(F.struct("*").alias("doc"), F.monotonically_increasing_id().alias("key")), "keyed")
+    groups = simhash.near_duplicates(keyed, "key", "doc.text").select(F.col("doc_id").alias("key"), "component_id")
+    order = F.struct(F.col("doc.doc_id").isNull().alias("unnamed"), F.col("doc.doc_id").alias("doc_id"), "key")
+    first = keyed.select("key", order.alias("order")).join(groups, "key").groupBy("component_id").agg(F.min("order").alias("order"))
+    return keyed.join(first.select("order.key"), "key", "left_semi").select("doc.*")
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
