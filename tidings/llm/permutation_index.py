@@ -1,7 +1,9 @@
 """Approximate nearest neighbours with a permutation index.
 
 Each vector is represented by the order in which it sees its nearest pivots.  Vectors
-close to each other see them in nearly the same order.  The vectors are dealt
+close to each other see them in nearly the same order.  Pivots are ordered by angle, but
+neighbours by inner product, which favours long vectors.  So each stored vector gets one more
+component that makes all of them equally long, and a query gets 0 there: then both orders agree.  The vectors are dealt
 into shards, and each shard posts its vectors in an inverted file: for
 each pivot, who has it and at which place.  A query walks the postings of its own
 pivots, which ranks a shard's vectors by the footrule distance between the two orders; the
@@ -41,19 +43,38 @@ def usable(vectors: DataFrame, vector_id: str, vector: str) -> DataFrame:
     return rows.where(F.size("vector") == (common["size"] if common else 0))
 
 
-def choose_pivots(vectors: DataFrame, count: int = PIVOTS) -> np.ndarray:
-    """Different vectors, picked by a hash of their components."""
+def greatest_length(vectors: DataFrame) -> float:
+    """The length of the longest vector, 0 without any."""
+    square = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x * x)
+    return math.sqrt(vectors.agg(F.max(square)).first()[0] or 0.0)
+
+
+def lifted(vectors: np.ndarray, length: float) -> np.ndarray:
+    """Vectors with one more component, which brings them all to this length."""
+    missing = np.maximum(length**2 - (vectors**2).sum(1), 0)
+    missing[missing < 1e-9 * length**2] = 0  # rounding
+    return np.column_stack([vectors, np.sqrt(missing)])
+
+
+def choose_pivots(vectors: DataFrame, length: float, count: int = PIVOTS) -> np.ndarray:
+    """Different lifted vectors, picked by a hash of their components."""
     rows = vectors.select("vector").distinct().orderBy(F.xxhash64("vector"), "vector").limit(count).collect()
-    return np.array([r["vector"] for r in rows], np.float32)
+    return lifted(np.array([r["vector"] for r in rows]), length) if rows else np.zeros((0, 1))
+
 
+def with_orders(vectors: DataFrame, pivots: np.ndarray, length: float | None, seen: int = SEEN) -> DataFrame:
+    """Adds ``order``: the numbers of a vector's nearest pivots, nearest first, by angle.
 
-def with_orders(vectors: DataFrame, pivots: np.ndarray, seen: int = SEEN) -> DataFrame:
-    """Adds ``order``: the numbers of a vector's nearest pivots, nearest first, by angle."""
+    Stored vectors are lifted to ``length``; queries have none and stay level.
+    """
     units = pivots / np.linalg.norm(pivots, axis=1, keepdims=True)
 
     @F.pandas_udf("array<short>")
     def order(values: pd.Series) -> pd.Series:
-        near = np.argsort(-(np.stack(values).astype(np.float32) @ units.T), axis=1, kind="stable") if len(values) else []
+        if not len(values):
+            return pd.Series([], dtype=object)
+        level = np.stack(values).astype(np.float64)
+        near = np.argsort(-(level @ units[:, :-1].T if length is None else lifted(level, length) @ units.T), axis=1, kind="stable")
         return pd.Series([row[:seen].astype(np.int16) for row in near], dtype=object)
 
     return vectors.withColumn("order", order("vector"))
@@ -97,13 +118,14 @@ def nearest(vectors: DataFrame, is_query: str, k: int, vector_id: str = "vec_id"
     non-finite components take no part, neither do those of an unusual length.
     """
     rows = usable(vectors, vector_id, vector)
-    pivots = choose_pivots(rows)
+    length = greatest_length(rows)
+    pivots = choose_pivots(rows, length)
     schema = "query_id long, vec_id long, score double"
     if not len(pivots):
         return rows.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score double")
-    indexed = saved(with_orders(rows, pivots), "orders")
+    indexed = saved(with_orders(rows, pivots, length), "orders")
     shards = max(1, math.ceil(indexed.count() / SHARD_VECTORS))
-    queries = indexed.where(is_query)
+    queries = saved(with_orders(indexed.drop("order").where(is_query), pivots, None), "queries")
     blocks = max(1, math.ceil(queries.count() / BLOCK_QUERIES))
 
     def dealt(column: str, parts: int) -> Column:
