@@ -51,7 +51,7 @@ def positions_in_groups(
     before = Window.partitionBy(*group_cols).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     spans = spans.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0)))
     joined = _join_null_safe(tagged, spans.select("_part", *group_cols, "_first", "_offset"), ["_part", *group_cols])
-    pos = (F.col("_offset") + F.col("_idx") - F.col("_first") + 1).cast("int")
+    pos = (F.col("_offset") + F.col("_idx") - F.col("_first") + 1)
     return joined.withColumn(out, pos).drop("_mid", "_part", "_idx", "_first", "_offset")
 
 
