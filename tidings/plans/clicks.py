@@ -161,7 +161,7 @@ def run_click_training_day(spark: SparkSession, root: str) -> DataFrame:
 
 @dataclass
 class TrainedModel:
-    model: object
+    model: boosting.ClickModel
     frame: DataFrame
     nodes: DataFrame
     days: TrainingDays
@@ -169,16 +169,15 @@ class TrainedModel:
 
 
 def train_click_model(spark: SparkSession, root: str, day: dt.date, measure: bool = False) -> TrainedModel:
-    """Trains on D-2..D (or D-2..D-1 when measuring), saves the model and exports its node table."""
+    """Trains on D-2..D (or D-2..D-1 when measuring), saves the trees and names the features of their splits."""
     out = scratch_folder(spark, "click-model")
     days = click_training_days(spark, root, day - dt.timedelta(days=2), day, SEED, out)
-    frame = boosting.training_frame(days.samples, days.size)
-    train_frame = frame.where(F.col("day") < F.lit(day)) if measure else frame
-    model = boosting.train(train_frame, SEED)
+    frame = boosting.training_frame(days.samples)
+    model = boosting.train(frame.where(F.col("day") < F.lit(day)) if measure else frame)
     path = f"{out}/model"
-    model.write().overwrite().save(path)
-    nodes = boosting.node_table(spark, path, days.dictionary).checkpoint()
-    return TrainedModel(model, frame, nodes, days, path)
+    model.table(spark).write.parquet(path)
+    nodes = boosting.node_table(spark.read.parquet(path), days.dictionary)
+    return TrainedModel(model, frame, saved(nodes, "click-nodes"), days, path)
 
 
 SEGMENT = ["platform", "area"]
@@ -228,39 +227,50 @@ class ReleaseFailed(RuntimeError):
     """Raised when the exported node table does not reproduce the model."""
 
 
-def export_and_check(trained: TrainedModel, tolerance: float = 1e-9) -> DataFrame:
+def export_and_check(trained: TrainedModel, nodes: DataFrame, tolerance: float = 1e-9) -> DataFrame:
     """(event_id, model_probability, table_probability); fails the release on any difference."""
-    scored = boosting.score_trees(boosting.model_probability(trained.model, trained.frame), trained.nodes)
-    out = scored.select("event_id", "model_probability", "table_probability")
+    scored = boosting.score_trees(boosting.model_probability(trained.model, trained.frame), nodes)
+    out = saved(scored.select("event_id", "model_probability", "table_probability"), "click-scores")
     worst = out.agg(F.max(F.abs(F.col("model_probability") - F.col("table_probability")))).first()[0]
-    if worst is not None and worst > tolerance:
+    if worst is not None and not worst <= tolerance:
         raise ReleaseFailed(f"node table differs from the model by {worst}")
     return out
 
 
+def release_model(spark: SparkSession, trained: TrainedModel, day: dt.date, release: str) -> DataFrame:
+    """Writes trees, dictionary and model below ``release`` and scores the samples from the written files alone.
+
+    Feature ids come from the released names and dictionary.  The manifest is written last, so a release that
+    failed its check, or was cut short, has none.
+    """
+    trained.nodes.drop("feature_index", "gain").write.parquet(f"{release}/trees")
+    trained.days.dictionary.write.parquet(f"{release}/dictionary")
+    trained.model.table(spark).write.parquet(f"{release}/model")
+    trees, dictionary = (spark.read.parquet(f"{release}/{part}") for part in ("trees", "dictionary"))
+    used = F.broadcast(trees.select("feature").where("feature is not null").distinct())  # bounded by the model's size
+    ids = dictionary.select(F.col("name").alias("feature"), F.col("id").alias("feature_index")).join(used, "feature", "left_semi")
+    export_and_check(trained, trees.join(F.broadcast(ids), "feature", "left"))
+    manifest = spark.createDataFrame([(day.isoformat(), "model", "trees", "dictionary")], "day string, model string, trees string, dictionary string")
+    manifest.write.json(f"{release}/_manifest")
+    return trees
+
+
 def run_export_and_score_trees(spark: SparkSession, root: str) -> DataFrame:
     day = last_exposure_day(read_table(spark, root, "session_log"))
-    return export_and_check(train_click_model(spark, root, day))
+    trained = train_click_model(spark, root, day)
+    return export_and_check(trained, trained.nodes)
 
 
 def run_feature_importance(spark: SparkSession, root: str) -> DataFrame:
     day = last_exposure_day(read_table(spark, root, "session_log"))
     trained = train_click_model(spark, root, day)
-    return boosting.feature_importance(trained.model, trained.nodes, trained.days.dictionary)
+    return boosting.feature_importance(trained.nodes)
 
 
 def run_train_click_model_job(spark: SparkSession, root: str) -> DataFrame:
-    """Production release: train, export with names, check the export, publish model and dictionary."""
+    """Production release: train, export with names, check the written files, publish model and dictionary."""
     day = last_exposure_day(read_table(spark, root, "session_log"))
-    trained = train_click_model(spark, root, day)
-    export_and_check(trained)
-    release = scratch_folder(spark, "click-release")
-    trained.nodes.drop("feature_index").write.mode("overwrite").parquet(f"{release}/trees")
-    trained.days.dictionary.write.mode("overwrite").parquet(f"{release}/dictionary")
-    spark.createDataFrame([(day.isoformat(), trained.path)], "day string, model string").write.mode("overwrite").json(
-        f"{release}/_manifest"
-    )
-    return spark.read.parquet(f"{release}/trees")
+    return release_model(spark, train_click_model(spark, root, day), day, scratch_folder(spark, "click-release"))
 
 
 def run_measure_click_model(spark: SparkSession, root: str) -> DataFrame:
