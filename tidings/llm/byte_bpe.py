@@ -19,6 +19,7 @@ import base64
 import os
 import struct
 from functools import lru_cache
+from hashlib import sha256
 from itertools import pairwise
 
 import ahocorasick
@@ -35,9 +36,10 @@ from tidings.tables import read_table
 #: Cuts a text into contractions, words, numbers, symbols and white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-#: Pieces and token pairs that a worker remembers; a memory bound that never changes a result.
-REMEMBERED_PIECES = 200_000
+#: Characters of the pieces, and token pairs, that a worker remembers; memory bounds that never change a result.
+REMEMBERED_CHARS = 1_500_000
 REMEMBERED_PAIRS = 300_000
+LONGEST_REMEMBERED = 100
 
 
 class BytePairCoder:
@@ -136,17 +138,28 @@ class BytePairCoder:
 
 
 class _PieceIds(dict):
-    """Packed ids by piece, worked out on first use."""
+    """Packed ids by piece, worked out on first use.
+
+    When the pieces grow past their bound, those used since the last time stay at hand and older ones are forgotten.
+    """
 
     def __init__(self, coder: BytePairCoder):
         super().__init__()
         self.coder = coder
+        self.chars = 0
+        self.older: dict[str, bytes] = {}
 
     def __missing__(self, piece: str) -> bytes:
-        if len(self) >= REMEMBERED_PIECES:
-            self.clear()
-        ids = self.coder.encode_piece(piece.encode("utf-8").decode("latin-1"))
-        packed = self[piece] = struct.pack(f"<{len(ids)}I", *ids)
+        packed = self.older.get(piece)
+        if packed is None:
+            ids = self.coder.encode_piece(piece.encode("utf-8").decode("latin-1"))
+            packed = struct.pack(f"<{len(ids)}I", *ids)
+        if len(piece) <= LONGEST_REMEMBERED:
+            if self.chars > REMEMBERED_CHARS:
+                self.older, self.chars = dict(self), 0
+                self.clear()
+            self[piece] = packed
+            self.chars += len(piece)
         return packed
 
 
@@ -174,6 +187,20 @@ class Vocabulary:
 
         return encode.asNondeterministic()(text)  # or else Spark may encode again for each use of the column
 
+    def digests(self, text: str | Column) -> Column:
+        """(n_tokens, ids_sha256, decoded_sha256): a text is encoded and its ids are decoded again; only digests of both leave the task."""
+        lines, pattern = self.lines, self.pattern
+
+        @F.arrow_udf("n_tokens long, ids_sha256 string, decoded_sha256 string")
+        def both(texts: pa.Array) -> pa.Array:
+            coder = _coder(lines.value, pattern)
+            rows = ((len(ids) // 4, sha256(ids).hexdigest(), sha256(coder.decode(ids)).hexdigest()) for ids in map(coder.encode, each(texts)))
+            columns = zip(*rows, strict=True) if len(texts) else ([], [], [])
+            kinds = {"n_tokens": pa.int64(), "ids_sha256": pa.string(), "decoded_sha256": pa.string()}
+            return pa.StructArray.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds.values(), strict=True)], list(kinds))
+
+        return both.asNondeterministic()(text)
+
     def decoded(self, ids: str | Column) -> Column:
         """UTF-8 bytes that packed token ids stand for."""
         lines, pattern = self.lines, self.pattern
@@ -202,11 +229,5 @@ def encode_documents(docs: DataFrame, vocabulary: Vocabulary, text: str = "text"
 
 def run_encode_and_decode(spark: SparkSession, folder: str) -> DataFrame:
     """Encodes every document, decodes the ids again and returns digests of both."""
-    vocabulary = Vocabulary(spark, vocabulary_path())
-    docs = encode_documents(read_table(spark, folder, "documents").select("doc_id", "text"), vocabulary)
-    return docs.select(
-        "doc_id",
-        "n_tokens",
-        F.sha2("token_ids", 256).alias("ids_sha256"),
-        F.sha2(vocabulary.decoded("token_ids"), 256).alias("decoded_sha256"),
-    )
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    return docs.select("doc_id", Vocabulary(spark, vocabulary_path()).digests("text").alias("of")).select("doc_id", "of.*")

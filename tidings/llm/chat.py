@@ -90,20 +90,22 @@ def fold_events(events: DataFrame) -> DataFrame:
         for batch in batches:
             done = []
             for conv, message, kind, role, text in zip(*(batch[c].tolist() for c in ("conv_id", "message", "kind", "role", "text")), strict=True):
-                conv = None if pd.isna(conv) else int(conv)
+                conv = None if pd.isna(conv) else conv
                 if begun and conv != current:
                     done.append(finished())
                     messages, roles = {}, {}
                 current, begun = conv, True
                 _replay(messages, roles, message, kind, role, text)
             if done:
-                yield pd.DataFrame(done).astype({"conv_id": "Int64"})
+                yield pd.DataFrame(done)
         if begun:
-            yield pd.DataFrame([finished()]).astype({"conv_id": "Int64"})
+            yield pd.DataFrame([finished()])
 
     log = events.select(columns).where(F.col("message").isNotNull())
     ordered = log.repartition("conv_id").sortWithinPartitions("conv_id", "seq", "message", "kind", "text")
-    return ordered.mapInPandas(fold, "conv_id long, n_turns long, formatted string, loss_spans array<struct<start: long, end: long>>")
+    named = ordered.withColumn("conv_id", F.col("conv_id").cast("string"))  # numbers beside nulls would lose their last digits in pandas
+    folded = named.mapInPandas(fold, "conv_id string, n_turns long, formatted string, loss_spans array<struct<start: long, end: long>>")
+    return folded.withColumn("conv_id", F.col("conv_id").cast("long"))
 
 
 def read_back(formatted: DataFrame) -> DataFrame:

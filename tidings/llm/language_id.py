@@ -24,7 +24,7 @@ from functools import cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidings.llm.texts import each
@@ -210,35 +210,31 @@ def fit(texts: list[str], languages: list[str], max_length: int = 3, landmarks:
     features = (bits @ marks.T) @ whiten
     names = sorted(set(languages))
     target = (np.array(languages)[:, None] == np.array(names)).astype(float)
-    middle, mean = features.mean(0), target.mean(0)
-    centred = features - middle
-    solved = np.linalg.solve(centred.T @ centred + ridge * len(texts) * np.eye(centred.shape[1]), centred.T @ (target - mean))
+    weight = (target / target.sum(0)).sum(1)[:, None] / len(names)  # every language counts alike, however few texts it has
+    middle, mean = (weight * features).sum(0), (weight * target).sum(0)
+    centred = weight * (features - middle)
+    solved = np.linalg.solve(centred.T @ (features - middle) + ridge * np.eye(centred.shape[1]), centred.T @ (target - mean))
     return LanguageModel(names, grams, (marks.T @ (whiten @ solved)).astype(np.float32), mean - middle @ solved, coverage)
 
 
 def labelled_sample(docs: DataFrame, text: str, lang: str, per_language: int = SAMPLE_TEXTS) -> tuple[list[str], list[str]]:
-    """At most ``per_language`` labelled texts of each language, picked by a hash of the text.
+    """At most ``per_language`` different labelled texts of each language, picked by a hash of the text.
 
-    Texts over ``SAMPLE_CHARS`` characters or without a letter are not learned from.
+    Copies count once, so a large group of them takes no more than one place.  Of a text over ``SAMPLE_CHARS``
+    characters, a stretch from its middle is learned from; texts without a letter are left out.
     """
-    rows = docs.select(F.col(text).alias("text"), F.col(lang).alias("lang")).where(
-        F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}") & (F.length("text") <= SAMPLE_CHARS)
-    )
-    counts = {r["lang"]: r["count"] for r in rows.groupBy("lang").count().collect()}
+    spare = F.greatest(F.length("text") - SAMPLE_CHARS, F.lit(0))
+    rows = docs.select(F.col(text).alias("text"), F.col(lang).alias("lang")).where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
+    rows = rows.select("lang", F.xxhash64("text").alias("draw"), F.substring("text", F.floor(spare / 2).cast("int") + 1, F.lit(SAMPLE_CHARS)).alias("text"))
+    counts = {r["lang"]: r["n"] for r in rows.groupBy("lang").agg(F.approx_count_distinct("draw").alias("n")).collect()}
     if not counts:
         return [], []
-    share = F.create_map(*[F.lit(x) for lang, n in counts.items() for x in (lang, 2.0 * per_language / n)])
-    drawn = rows.withColumn("draw", F.xxhash64("text")).where(
-        (F.col("draw") / F.lit(2.0**64) + 0.5) < F.element_at(share, F.col("lang"))
-    )
-    found = drawn.orderBy("draw", "text").limit(4 * per_language * len(counts)).collect()
-    kept: dict[str, int] = {}
-    sample = []
-    for row in found:
-        kept[row["lang"]] = kept.get(row["lang"], 0) + 1
-        if kept[row["lang"]] <= per_language:
-            sample.append((row["text"], row["lang"]))
-    return [t for t, _ in sample], [lang for _, lang in sample]
+    share = F.create_map(*[F.lit(x) for lang, n in counts.items() for x in (lang, 2.0 * per_language / max(n, 1))])
+    drawn = rows.where((F.col("draw") / F.lit(2.0**64) + 0.5) < F.element_at(share, F.col("lang")))
+    different = drawn.groupBy("lang", "draw").agg(F.min("text").alias("text"))
+    place = F.row_number().over(Window.partitionBy("lang").orderBy("draw"))
+    sample = different.where(F.col("text").rlike(r"\p{L}")).withColumn("place", place).where(F.col("place") <= per_language).orderBy("draw", "lang").collect()
+    return [row["text"] for row in sample], [row["lang"] for row in sample]
 
 
 def identify(spark: SparkSession, model: LanguageModel, text: str | Column) -> Column:

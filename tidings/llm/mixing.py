@@ -103,18 +103,20 @@ def fit_domains(slots: list[np.ndarray], labels: np.ndarray, domains: int, penal
 def weigh(docs: DataFrame, labels: DataFrame, domains: list[str], doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """Adds ``probabilities`` (one for each domain, in order) and ``n_tokens`` (words between white space) to ``docs``.
 
-    ``labels`` has the document id and ``domain``; at most ``SAMPLE_DOCUMENTS`` of its rows are learned from.
+    ``labels`` has ``doc_id`` and ``domain``; at most ``SAMPLE_DOCUMENTS`` of its rows are learned from, picked among those of documents at hand.
     Null and empty texts have no tokens.
     """
     spark = docs.sparkSession
-    drawn = labels.where(F.col("domain").isin(domains)).select(F.col(doc_id).alias("_id"), F.col("domain").alias("_domain"))
-    drawn = drawn.distinct().orderBy(F.xxhash64("_id"), "_id", "_domain").limit(SAMPLE_DOCUMENTS)
+    drawn = labels.where(F.col("domain").isin(domains)).select(F.col("doc_id").alias("_id"), F.col("domain").alias("_domain")).distinct()
+    drawn = drawn.join(docs.select(F.col(doc_id).alias("_id")), "_id", "left_semi")
+    drawn = drawn.orderBy(F.xxhash64("_id"), "_id", "_domain").limit(SAMPLE_DOCUMENTS)
 
     @F.arrow_udf("array<int>")
     def slots(texts: pa.Array) -> pa.Array:
         return pa.array((features(t)[0] for t in each(texts)), pa.list_(pa.int32()))
 
     sample = docs.select(F.col(doc_id).alias("_id"), F.col(text).alias("_text")).join(F.broadcast(drawn), "_id")
+    sample = sample.groupBy("_id", "_domain").agg(F.min("_text").alias("_text"))  # an id may be repeated any number of times
     learned = sample.select("_domain", slots("_text").alias("_slots")).toPandas()
     learned = learned.iloc[np.lexsort((learned["_slots"].map(len), learned["_domain"]))]
     numbers = np.array([domains.index(d) for d in learned["_domain"]], int)
@@ -196,7 +198,8 @@ def mix(weighted: DataFrame, targets: dict[str, float]) -> DataFrame:
     def rated(probabilities: pd.Series) -> pd.Series:
         return pd.Series(rates(np.stack(probabilities), steps) if len(probabilities) else [], dtype=float)
 
-    draw = F.xxhash64(*weighted.columns) / F.lit(2.0**64) + 0.5
+    hashed = [f.name for f in weighted.schema if "map<" not in f.dataType.simpleString()]  # maps have no hash
+    draw = F.xxhash64(*hashed) / F.lit(2.0**64) + 0.5
     return weighted.withColumn("rate", rated.asNondeterministic()("probabilities")).withColumn("copies", F.floor(F.col("rate") + draw))
 
 

@@ -119,8 +119,8 @@ def fit_ratios(transitions: DataFrame) -> np.ndarray:
 def _random_stretches(symbols: np.ndarray, ratios: np.ndarray) -> list[tuple[int, int]]:
     """The stretches of a run that look random, each in whole words.
 
-    The best stretch is taken first, then those of what is left on either side of it.  Words too short to
-    tell random from ordinary go with the stretch beside them: punctuation may have cut them off a key.
+    The best stretch is taken first, then those of what is left on either side of it.  A word too short to tell random from
+    ordinary goes with the stretch beside it if that makes the stretch look more random: punctuation may have cut it off a key.
     """
     sums = np.concatenate([[0.0], np.cumsum(ratios[symbols[:-1], symbols[1:]])])
     edges = np.concatenate([[-1], np.flatnonzero(symbols >= _PUNCTUATION), [len(symbols)]])
@@ -139,9 +139,9 @@ def _random_stretches(symbols: np.ndarray, ratios: np.ndarray) -> list[tuple[int
         first, final = int(np.searchsorted(edges, start, "right")) - 1, int(np.searchsorted(edges, end - 1)) - 1
         first += edges[first + 1] - start == 1 < sizes[first]  # no more than the last letter of a word
         final -= end - 1 - edges[final] == 1 < sizes[final]
-        while first > 0 and sizes[first - 1] < LEAST_LEARNED:
+        if first > 0 and sizes[first - 1] < LEAST_LEARNED and sums[edges[first] + 1] > sums[edges[first - 1] + 1]:
             first -= 1
-        while final < len(sizes) - 1 and sizes[final + 1] < LEAST_LEARNED:
+        if final < len(sizes) - 1 and sizes[final + 1] < LEAST_LEARNED and sums[edges[final + 2] - 1] > sums[edges[final + 1] - 1]:
             final += 1
         start, end = max(a, int(edges[first]) + 1), min(b, int(edges[final + 1]))
         found.append((start, end))

@@ -14,7 +14,7 @@ cut into ``distance`` + 2 blocks, a pair within that distance has at least two e
 
 from __future__ import annotations
 
-from itertools import combinations
+from itertools import combinations, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -73,8 +73,8 @@ def _signed(value: int) -> int:
 
 def links(fingerprints: DataFrame, distance: int = DISTANCE) -> DataFrame:
     """(src, dst): all pairs of different fingerprints within ``distance`` bits; input is one column ``fp`` without repeats."""
-    width = -(-64 // (distance + 2))
-    blocks = [((1 << width) - 1 << start) & ((1 << 64) - 1) for start in range(0, 64, width)]
+    edges = [64 * i // (distance + 2) for i in range(distance + 3)]
+    blocks = [(1 << end) - (1 << start) for start, end in pairwise(edges)]
     masks = [_signed(a | b) for a, b in combinations(blocks, 2)]
     table = F.transform(F.array(*[F.lit(_signed(r)) for r in REFERENCES]), lambda r: F.bit_count(F.col("fp").bitwiseXOR(r)).cast("byte"))
     dealt = fingerprints.select("fp", table.alias("distances")).select(
