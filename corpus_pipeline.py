@@ -49,9 +49,10 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 def mix_domains(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Repeats or leaves out documents so that domains reach their target shares of the tokens."""
     labels = read_table(spark, folder, "labels").select("doc_id", mixing.quality_domain().alias("domain"))
-    weighted = saved(mixing.weigh(docs, labels, list(mixing.TARGETS)), "weighted")
+    whole = docs.select(F.struct("*").alias("doc"))  # out of the way of the columns that mixing adds
+    weighted = saved(mixing.weigh(whole, labels, list(mixing.TARGETS), "doc.doc_id", "doc.text"), "weighted")
     mixed = mixing.mix(weighted, mixing.TARGETS).where(F.col("copies") > 0)
-    return mixed.withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies")))).select(docs.columns)
+    return mixed.select("doc", F.explode(F.sequence(F.lit(1), F.col("copies")))).select("doc.*")
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
