@@ -42,7 +42,7 @@ def test_click_model_export_reproduces_model(spark):
     root = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
     day = clicks.last_exposure_day(spark.read.parquet(f"{root}/session_log.parquet"))
     trained = clicks.train_click_model(spark, root, day)
-    checked = clicks.export_and_check(trained)
+    checked = clicks.export_and_check(trained, trained.nodes)
     worst = checked.agg(F.max(F.abs(F.col("model_probability") - F.col("table_probability")))).first()[0]
     assert worst < 1e-9
     nodes = trained.nodes
