@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tidings.operators import models
 from tidings.plans import clicks
 from tidings.plans.corpus import corpus_index
+from tidings.session import scratch_folder
 
 
 def _corpus_with_twins(spark, small):
@@ -76,3 +77,37 @@ def test_a_word_seen_once_has_a_vector(spark):
     docs = spark.createDataFrame([("a", ["once"]), ("b", ["common", "common"]), ("c", [])], "url string, tokens array<string>")
     found = {r["url"]: r["embedding"] for r in models.doc_embeddings(docs, 4, 1).collect()}
     assert len(found["a"]) == 4 and found["c"] is None
+
+
+def test_tags_come_with_their_own_words(spark):
+    rng = np.random.default_rng(4)
+    # Thousands of made-up words, so that any two sharing a slot would mix labels up.
+    rows = [(f"d{i}", [f"word{i % 40}x{j}" for j in rng.integers(0, 100, 12)] + ["the", "of"], "A title", [f"Topic{i % 40}", "Sub"]) for i in range(800)]
+    docs = spark.createDataFrame(rows, "url string, tokens array<string>, title string, category_path array<string>")
+    tags = docs.select("url", F.array(F.element_at("category_path", 1)).alias("tags"))
+    root = scratch_folder(spark, "taggers")
+    taggers = models.Taggers.fit(docs, docs.select("url", "category_path"), tags, root)
+    top = models.top_labels(models._terms(docs, "url"), taggers.categories, 1000, "url")
+    assert top.where("abs(aggregate(top, 0D, (t, x) -> t + x.prob) - 1) > 1e-6").count() == 0 and top.count() == 800
+    odd = spark.createDataFrame([("new", ["never", "seen"], None, None), ("none", [], "", None), ("null", None, None, None)], docs.schema)
+    found = {r["url"]: r for r in taggers.apply(docs.unionByName(odd)).collect()}
+    right = [found[url]["categories"][:1] == [":".join(path)] for url, _, _, path in rows]
+    assert np.mean(right) > 0.99 and len(found) == 803 and found["new"]["categories"] == found["none"]["categories"] != []
+    assert spark.read.parquet(f"{root}/tag").count() == taggers.tags.count()
+
+
+def test_near_copies_have_near_embeddings_and_others_do_not(spark):
+    rng = np.random.default_rng(6)
+    words = [[f"t{topic}w{j}" for j in range(60)] for topic in range(5)]
+    texts = [[*rng.choice(words[i % 5], 80), *rng.choice(["the", "of", "and"], 40)] for i in range(100)]
+    copies = [[*text[:-2], "changed", "words"] for text in texts]
+    docs = spark.createDataFrame([(i, [str(w) for w in t]) for i, t in enumerate(texts + copies)], "url long, tokens array<string>")
+    found = {r["url"]: np.array(r["embedding"]) for r in models.doc_embeddings(docs, 100, 1).collect()}
+
+    def likeness(a: int, b: int) -> float:
+        return found[a] @ found[b] / np.linalg.norm(found[a]) / np.linalg.norm(found[b])
+
+    assert np.mean([likeness(i, i + 100) >= 0.9 for i in range(100)]) >= 0.9
+    assert np.mean([likeness(i, i + 5) for i in range(90)]) > np.mean([likeness(i, i + 1) for i in range(90)]) + 0.5
+    again = {r["url"]: r["embedding"] for r in models.doc_embeddings(docs.repartition(7), 100, 1).collect()}
+    assert all(found[i].tolist() == again[i] for i in found)

@@ -1,20 +1,21 @@
 """Learned text models: topic classifiers, category and tag taggers, topics and embeddings.
 
-All training runs on Spark MLlib.  Features come from the article tokens:
-hashed term frequencies with Spark's IDF, whose formula ln((N + 1)/(df + 1))
-is the corpus IDF.
+Classifiers, taggers and word vectors are tables with a row for each term, learned in one pass over
+counts and applied by joining them to the terms of documents.  So every word has a weight of its own, and
+vocabularies and label lists of any size stay in tables.
 """
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
+from functools import lru_cache
+from hashlib import blake2b
 
-from pyspark.ml.classification import LinearSVC, LinearSVCModel, NaiveBayes
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import IDF, HashingTF, IDFModel, StringIndexer, Word2Vec
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.linalg import Vectors, VectorUDT
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidings.functions import labels as label_fns
@@ -24,10 +25,20 @@ from tidings.session import saved
 TOPIC_LABELS = ("Entertainment", "Sports", "World", "Autos", "Education", "Lifestyle")
 # Spelling variants of a first category part that name the same topic label.
 TOPIC_ALIASES = {"Auto": "Autos"}
-HASH_BITS = 16
-SVM_ITERATIONS = 10
-CATEGORY_HASH_BITS = 12
-TAG_HASH_BITS = 11
+
+#: Added to each count of a term with and without a topic.
+SMOOTHING = 0.01
+
+#: Terms seen less often than about so many times speak with less weight.
+CERTAIN_COUNT = 3.0
+
+#: Unit vectors are kept in whole steps of this size, so that their sums don't depend on the order of rows.
+VECTOR_STEP = 2.0**-20
+
+
+def _terms(docs: DataFrame, key: str) -> DataFrame:
+    """(key, term, n) for every document and term."""
+    return docs.select(key, F.explode("tokens").alias("term")).groupBy(key, "term").agg(F.count(F.lit(1)).alias("n"))
 
 
 def topic_label(path: F.Column) -> F.Column:
@@ -37,127 +48,134 @@ def topic_label(path: F.Column) -> F.Column:
 
 
 class TopicClassifiers:
-    """One linear SVM for each topic label, over hashed term counts weighted by the corpus IDF.
+    """A yes/no model for each topic label: a table of weights by term, and one constant.
 
-    The same feature steps serve training and scoring.  A label that none or all of the training
-    documents have gets a constant decision.
+    A document's margin is the constant plus the mean weight of its known tokens.  A term weighs its corpus IDF times
+    the log ratio of its shares in documents with and without the label.  The constant puts the limit between the means of
+    both kinds of training documents, as many deviations from one as from the other.  A label that none or all
+    of the training documents have gets a constant decision.
     """
 
-    def __init__(self, idf: IDFModel, models: dict[str, LinearSVCModel | bool]):
-        self.idf, self.models = idf, models
-
-    @staticmethod
-    def counts(corpus: DataFrame) -> DataFrame:
-        return HashingTF(inputCol="tokens", outputCol="tf", numFeatures=1 << HASH_BITS).transform(corpus)
+    def __init__(self, weights: DataFrame, constants: dict[str, float]):
+        self.weights, self.constants = weights, constants
 
     @classmethod
     def fit(cls, corpus: DataFrame, categories: DataFrame, model_root: str | None = None) -> TopicClassifiers:
         """Learns from the documents with a rule category; ``categories`` has (url, category_path)."""
-        counted = cls.counts(corpus.select("url", "tokens"))
-        idf = IDF(inputCol="tf", outputCol="tfidf").fit(counted)
-        labelled = idf.transform(counted.join(categories.where(F.col("category_path").isNotNull()), "url"))
-        labelled = labelled.select("tfidf", topic_label(F.col("category_path")).alias("topic")).cache()
-        positives = {r["topic"]: r["n"] for r in labelled.groupBy("topic").agg(F.count(F.lit(1)).alias("n")).collect()}
-        n_docs = sum(positives.values())
-
-        def fit_label(label: str) -> LinearSVCModel | bool:
-            if positives.get(label, 0) in (0, n_docs):
-                return positives.get(label, 0) > 0
-            data = labelled.withColumn("y", (F.col("topic") == label).cast("double"))
-            model = LinearSVC(
-                featuresCol="tfidf", labelCol="y", rawPredictionCol=f"margin_{label}", predictionCol=f"yes_{label}",
-                maxIter=SVM_ITERATIONS, regParam=0.001,
-            ).fit(data)
-            if model_root:
-                model.write().save(f"{model_root}/{label}")
-            return model
-
-        # The six models are independent; their Spark jobs run side by side.
-        with ThreadPoolExecutor(max_workers=len(TOPIC_LABELS)) as pool:
-            models = dict(zip(TOPIC_LABELS, pool.map(fit_label, TOPIC_LABELS), strict=True))
-        labelled.unpersist()
-        return cls(idf, models)
+        size = corpus.count()
+        terms = _terms(corpus, "url")
+        topics = categories.where("category_path is not null").select("url", topic_label(F.col("category_path")).alias("topic"))
+        topics = saved(topics.join(corpus.select("url"), "url"), "topics")
+        positives = {r["topic"]: r["n"] for r in topics.groupBy("topic").agg(F.count(F.lit(1)).alias("n")).collect()}
+        learned_from = sum(positives.values())
+        learned = [label for label in TOPIC_LABELS if 0 < positives.get(label, 0) < learned_from]
+
+        def said(label: str) -> Column:
+            return F.coalesce(F.sum(F.when(F.col("topic") == label, F.col("n"))), F.lit(0)).alias(label)
+
+        idf = F.log((F.lit(size) + 1.0) / (F.count(F.lit(1)) + 1.0)).alias("idf")
+        counted = terms.join(topics, "url", "left").groupBy("term").agg(idf, F.sum(F.when(F.col("topic").isNotNull(), F.col("n"))).alias("all"), *map(said, learned))
+        counted = saved(counted.where(F.col("all").isNotNull()), "topic-counts")
+        totals = counted.agg(F.count(F.lit(1)).alias("terms"), *[F.sum(c).alias(c) for c in ("all", *learned)]).first()
+
+        def ratio(label: str) -> Column:
+            unseen = SMOOTHING * totals["terms"]
+            with_it = (F.col(label) + SMOOTHING) / F.lit(totals[label] + unseen)
+            without = (F.col("all") - F.col(label) + SMOOTHING) / F.lit(totals["all"] - totals[label] + unseen)
+            return (F.col("idf") * F.log(with_it / without)).alias(label)
+
+        weights = saved(counted.select("term", *map(ratio, learned)), "topic-weights")
+        constants = {label: 1.0 if positives.get(label, 0) else -1.0 for label in TOPIC_LABELS}
+        model = cls(weights, constants)
+        if learned:
+            sides = model.margins(corpus.join(topics, "url", "left_semi")).join(topics, "url")
+            kinds = [(F.when(F.col("topic") == label, F.col(label)), F.when(F.col("topic") != label, F.col(label))) for label in learned]
+            spread = sides.agg(*[f(side) for pair in kinds for side in pair for f in (F.avg, F.stddev_pop)]).first()
+            for at, label in enumerate(learned):
+                yes, yes_spread, no, no_spread = spread[4 * at : 4 * at + 4]
+                limit = (yes * (no_spread + 1e-9) + no * (yes_spread + 1e-9)) / (yes_spread + no_spread + 2e-9)
+                constants[label] = constants[label] - round(limit, 9)
+        if model_root:
+            by_label = F.inline(F.array(*[F.struct(F.lit(label).alias("label"), F.col(label).alias("weight")) for label in learned]))
+            if learned:
+                weights.select("term", by_label).write.partitionBy("label").parquet(f"{model_root}/weights")
+            corpus.sparkSession.createDataFrame(list(constants.items()), "label string, constant double").write.parquet(f"{model_root}/constants")
+        return model
+
+    def margins(self, corpus: DataFrame) -> DataFrame:
+        """(url, one margin for each label)."""
+        learned = self.weights.columns[1:]
+        sums = _terms(corpus, "url").join(self.weights, "term").groupBy("url")
+        sums = sums.agg(F.sum("n").alias("known"), *[F.round(F.sum(F.col("n") * F.col(label)) / F.sum("n"), 9).alias(label) for label in learned])
+        added = {label: F.coalesce(F.col(label), F.lit(0.0)) if label in learned else F.lit(0.0) for label in TOPIC_LABELS}
+        return corpus.select("url").join(sums, "url", "left").select("url", *[(F.lit(self.constants[label]) + added[label]).alias(label) for label in TOPIC_LABELS])
 
     def score(self, corpus: DataFrame) -> DataFrame:
         """(url, label, margin, yes) for every document and label."""
-        out = self.idf.transform(self.counts(corpus.select("url", "tokens")))
-        margins = []
-        for label, model in self.models.items():
-            if isinstance(model, bool):
-                margin = F.lit(1.0 if model else -1.0)
-            else:
-                out = model.transform(out)
-                margin = vector_to_array(F.col(f"margin_{label}"))[1]
-            margins.append(F.struct(F.lit(label).alias("label"), margin.alias("margin")))
-        return out.select("url", F.inline(F.array(*margins))).withColumn("yes", F.col("margin") > 0)
+        margins = F.inline(F.array(*[F.struct(F.lit(label).alias("label"), F.col(label).alias("margin")) for label in TOPIC_LABELS]))
+        return self.margins(corpus).select("url", margins).withColumn("yes", F.col("margin") > 0)
 
     def labels(self, corpus: DataFrame) -> DataFrame:
         """(url, model_categories): the labels a document's classifiers said yes to, sorted."""
-        said = self.score(corpus).groupBy("url")
-        return said.agg(F.array_sort(F.collect_list(F.when(F.col("yes"), F.col("label")))).alias("model_categories"))
+        said = F.array_compact(F.array(*[F.when(F.col(label) > 0, F.lit(label)) for label in sorted(TOPIC_LABELS)]))
+        return self.margins(corpus).select("url", said.alias("model_categories"))
 
 
-def train_naive_bayes(examples: DataFrame, label_col: str, bits: int, model_path: str | None = None):
-    """Multinomial naive Bayes on hashed token counts; returns (model, ordered label names)."""
-    tf = HashingTF(inputCol="tokens", outputCol="tf", numFeatures=1 << bits)
-    indexer = StringIndexer(inputCol=label_col, outputCol="y", stringOrderType="alphabetAsc").fit(examples)
-    data = indexer.transform(tf.transform(examples))
-    model = NaiveBayes(featuresCol="tf", labelCol="y", modelType="multinomial", smoothing=1.0).fit(data)
-    if model_path:
-        model.write().overwrite().save(model_path)
-    return model, list(indexer.labels)
-
-
-def top_labels(model, names: list[str], docs: DataFrame, bits: int, k: int) -> DataFrame:
-    """Adds ``top``: the ``k`` most probable (label, prob) of each document, probabilities summing to 1."""
-    tf = HashingTF(inputCol="tokens", outputCol="tf", numFeatures=1 << bits).transform(docs)
-    scored = model.transform(tf)
-    names_col = F.array(*[F.lit(n) for n in names])
-    probs = vector_to_array(F.col("probability"))
-    pairs = F.arrays_zip(probs.alias("prob"), names_col.alias("label"))
-    ordered = F.array_sort(
-        pairs, lambda a, b: F.when(a["prob"] > b["prob"], -1).when(a["prob"] < b["prob"], 1).otherwise(
-            F.when(a["label"] < b["label"], -1).when(a["label"] > b["label"], 1).otherwise(0)
-        )
-    )
-    top = F.transform(F.slice(ordered, 1, k), lambda e: F.struct(e["label"].alias("label"), e["prob"].alias("prob")))
-    return scored.withColumn("top", top).withColumn("prob_sum", F.aggregate(probs, F.lit(0.0), lambda a, x: a + x)).drop(
-        "tf", "rawPrediction", "probability", "prediction"
-    )
+def learn_labels(docs: DataFrame, labels: DataFrame, path: str) -> DataFrame:
+    """(term, label, weight): how strongly a term speaks for a label, saved at ``path``.
+
+    ``docs`` has (url, tokens), ``labels`` (url, label).  A term divides its weight among the labels of its documents.  It weighs
+    more the further their shares are from those in all documents, and less if it was hardly ever seen.  The empty term
+    stands for documents without evidence and has the labels' shares in all documents.
+    """
+    counts = saved(_terms(docs, "url").join(labels, "url").groupBy("term", "label").agg(F.sum("n").alias("n")), "label-counts")
+    priors = counts.groupBy("label").agg(F.sum("n").alias("of_label"))
+    total = float(priors.agg(F.sum("of_label")).first()[0] or 1)
+    by_term = counts.join(priors, "label").join(counts.groupBy("term").agg(F.sum("n").alias("of_term")), "term")
+    by_term = by_term.select("term", "label", (F.col("n") / F.col("of_term")).alias("share"), (F.col("of_label") / total).alias("prior"), "of_term")
+    told = F.sum(F.col("share") * F.log(F.col("share") / F.col("prior"))) * F.first("of_term") / (F.first("of_term") + CERTAIN_COUNT)
+    strength = by_term.groupBy("term").agg(F.round(told, 9).alias("told"))
+    weights = by_term.join(strength, "term").select("term", "label", (F.col("share") * F.col("told")).alias("weight"))
+    weights.where("weight > 0").unionByName(priors.select(F.lit("").alias("term"), "label", (F.col("of_label") / total).alias("weight"))).write.parquet(path)
+    return docs.sparkSession.read.parquet(path)
+
+
+def top_labels(terms: DataFrame, weights: DataFrame, k: int, key: str) -> DataFrame:
+    """(key, top): the ``k`` most probable (label, prob) by the terms (key, term, n); a document's probabilities over all labels sum to 1."""
+    sums = terms.join(weights, "term").groupBy(key, "label").agg(F.round(F.sum(F.col("n") * F.col("weight")), 12).alias("s"))
+    found = sums.groupBy(key).agg(F.sum("s").alias("total"), F.array_sort(F.collect_list(F.struct((-F.col("s")).alias("s"), "label"))).alias("all"))
+    return found.select(key, F.transform(F.slice("all", 1, k), lambda e: F.struct(e["label"].alias("label"), (-e["s"] / F.col("total")).alias("prob"))).alias("top"))
 
 
 class Taggers:
-    """The fitted category and tag models with their label names."""
+    """The weight tables of the category and the tag model."""
 
-    def __init__(self, cat_model, cat_names: list[str], tag_model, tag_names: list[str]):
-        self.cat_model, self.cat_names = cat_model, cat_names
-        self.tag_model, self.tag_names = tag_model, tag_names
+    def __init__(self, categories: DataFrame, tags: DataFrame):
+        self.categories, self.tags = categories, tags
 
     @classmethod
-    def fit(cls, docs: DataFrame, categories: DataFrame, selected_tags: DataFrame, model_root: str | None = None) -> "Taggers":
-        """Category model from rule paths (joined by ':'); tag model with one example per selected tag."""
-        cat_examples = docs.join(categories.where(F.col("category_path").isNotNull()), "url").withColumn(
-            "cat", F.array_join("category_path", ":")
-        )
-        cat_model, cat_names = train_naive_bayes(
-            cat_examples, "cat", CATEGORY_HASH_BITS, model_root and f"{model_root}/category"
-        )
-        tag_examples = docs.join(selected_tags, "url").select("url", "tokens", F.explode("tags").alias("tag"))
-        tag_model, tag_names = train_naive_bayes(tag_examples, "tag", TAG_HASH_BITS, model_root and f"{model_root}/tag")
-        return cls(cat_model, cat_names, tag_model, tag_names)
+    def fit(cls, docs: DataFrame, categories: DataFrame, selected_tags: DataFrame, model_root: str) -> Taggers:
+        """Category model from rule paths (joined by ':'); tag model from the selected tags.  Both are saved below ``model_root``."""
+        paths = categories.where("category_path is not null").select("url", F.array_join("category_path", ":").alias("label"))
+        tags = selected_tags.select("url", F.explode("tags").alias("label"))
+        return cls(learn_labels(docs, paths, f"{model_root}/category"), learn_labels(docs, tags, f"{model_root}/tag"))
 
     def apply(self, docs: DataFrame) -> DataFrame:
         """Adds categories (top 5, trimmed) and tags (top 200, trimmed with ``title``) to docs with tokens."""
-        with_cats = top_labels(self.cat_model, self.cat_names, docs, CATEGORY_HASH_BITS, label_fns.CATEGORY_TOP)
-        with_cats = with_cats.withColumnRenamed("top", "cat_top").drop("prob_sum")
-        with_tags = top_labels(self.tag_model, self.tag_names, with_cats, TAG_HASH_BITS, label_fns.TAG_TOP)
-        return with_tags.withColumn("categories", label_fns.select_categories(F.col("cat_top"))).withColumn(
-            "tags", label_fns.select_tags(F.col("top"), F.coalesce("title", F.lit("")))
-        ).drop("cat_top", "top", "prob_sum")
+        keyed = saved(docs.withColumn("_row", F.monotonically_increasing_id()), "to-tag")
+        terms = _terms(keyed, "_row")
+        for weights, k, name in ((self.categories, label_fns.CATEGORY_TOP, "_categories"), (self.tags, label_fns.TAG_TOP, "_tags")):
+            told = saved(top_labels(terms, weights, k, "_row"), "told-labels")
+            silent = keyed.select("_row", F.lit("").alias("term"), F.lit(1).alias("n")).join(told, "_row", "left_anti")
+            keyed = keyed.join(told.unionByName(top_labels(silent, weights, k, "_row")).withColumnRenamed("top", name), "_row", "left")
+        none = F.array().cast("array<struct<label: string, prob: double>>")
+        found = keyed.withColumn("categories", label_fns.select_categories(F.coalesce("_categories", none)))
+        found = found.withColumn("tags", label_fns.select_tags(F.coalesce("_tags", none), F.coalesce("title", F.lit(""))))
+        return found.drop("_row", "_categories", "_tags")
 
 
 def tag_documents(
-    corpus: DataFrame, titles: DataFrame, categories: DataFrame, selected_tags: DataFrame, model_root: str | None = None
+    corpus: DataFrame, titles: DataFrame, categories: DataFrame, selected_tags: DataFrame, model_root: str
 ) -> DataFrame:
     """(url, categories, tags): fitted category and tag models, trimmed by the selection rules.
 
@@ -195,27 +213,58 @@ def doc_topics(counts_corpus: DataFrame, k: int, seed: int, model_path: str | No
     return mixed.select("url", F.transform(topics, lambda x: x / total).alias("topics"))
 
 
+@lru_cache(200_000)
+def _signs(term: str, dim: int, seed: int) -> np.ndarray:
+    """A fixed random direction for a term: +1 or -1 in each of ``dim`` places."""
+    bits = b"".join(blake2b(f"{seed}:{part}:{term}".encode()).digest() for part in range(-(-dim // 512)))
+    return np.unpackbits(np.frombuffer(bits, np.uint8), count=dim).astype(np.int8) * 2 - 1
+
+
+def _drawn_directions(tokens: Column | str, dim: int, seed: int) -> Column:
+    """The unit vector of the sum of a document's term directions, in steps; all zero without tokens."""
+
+    @F.arrow_udf("array<int>")
+    def project(column: pa.Array) -> pa.Array:
+        def rows():
+            for words in column:
+                total = np.zeros(dim)
+                for word in words.as_py() or []:
+                    total += _signs(word, dim, seed)
+                yield np.rint(total / max(np.linalg.norm(total), 1e-9) / VECTOR_STEP).astype(np.int32)
+
+        return pa.array(rows(), pa.list_(pa.int32()))
+
+    return project.asNondeterministic()(tokens)
+
+
+def word_vectors(corpus: DataFrame, dim: int, seed: int) -> DataFrame:
+    """(term, vector): unit vectors of terms, in steps, close for terms that occur in the same documents.
+
+    They are the table of co-occurrences, less what chance would give, projected to ``dim`` random directions. The table itself, as
+    wide as the vocabulary, is never built: documents are projected first, and a term adds up those it occurs in.
+    """
+    projected = saved(corpus.select("url", "tokens", _drawn_directions("tokens", dim, seed).alias("d")), "projected-documents")
+    middle = projected.agg(*[F.avg(F.col("d")[i]) for i in range(dim)]).first()
+    terms = projected.select(F.explode(F.array_distinct("tokens")).alias("term"), "d")
+    sums = terms.groupBy("term").agg(F.count(F.lit(1)).alias("docs"), *[F.sum(F.col("d")[i]).alias(f"d{i}") for i in range(dim)])
+    centred = F.array(*[F.col(f"d{i}") - F.col("docs") * F.lit(float(middle[i] or 0)) for i in range(dim)])
+    length = F.sqrt(F.aggregate("v", F.lit(0.0), lambda total, x: total + x * x))
+    named = sums.select("term", centred.alias("v")).withColumn("length", F.greatest(length, F.lit(1e-9)))
+    return named.select("term", F.transform("v", lambda x: F.rint(x / F.col("length") / VECTOR_STEP).cast("int")).alias("vector"))
+
+
 def doc_embeddings(corpus: DataFrame, dim: int, seed: int, model_path: str | None = None) -> DataFrame:
-    """(url, embedding): the mean learned vector of each document's tokens that have one.
+    """(url, embedding): the mean vector of each document's tokens; null for one without tokens.
 
-    Spark's Word2Vec transform divides by the number of tokens, so the mean
-    is rescaled by tokens / tokens-with-vectors; documents without such
-    tokens get null.
+    The word vectors are a table, saved at ``model_path`` if given.
     """
-    # A fixed row order keeps the vocabulary order, and so the vectors, reproducible.
-    parts = int(corpus.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ordered = corpus.repartition(parts, "url").sortWithinPartitions("url")
-    model = Word2Vec(inputCol="tokens", outputCol="w2v", vectorSize=dim, seed=seed, minCount=1, maxIter=1, numPartitions=parts).fit(ordered)
+    vectors = word_vectors(corpus, dim, seed)
     if model_path:
-        model.write().overwrite().save(model_path)
-    vocab = model.getVectors().select(F.col("word").alias("token"))
-    known = (
-        corpus.select("url", F.explode("tokens").alias("token"))
-        .join(vocab, "token")
-        .groupBy("url")
-        .agg(F.count(F.lit(1)).alias("n_known"))
-    )
-    out = model.transform(corpus).join(known, "url", "left")
-    scale = F.size("tokens").cast("double") / F.col("n_known")
-    emb = F.when(F.col("n_known") > 0, F.transform(vector_to_array(F.col("w2v")), lambda x: x * scale))
-    return out.select("url", emb.alias("embedding"))
+        vectors.write.parquet(model_path)
+        vectors = corpus.sparkSession.read.parquet(model_path)
+    else:
+        vectors = saved(vectors, "word-vectors")
+    sums = _terms(corpus, "url").join(vectors, "term").groupBy("url")
+    sums = sums.agg(F.sum("n").alias("n"), *[F.sum(F.col("n") * F.col("vector")[i]).alias(f"d{i}") for i in range(dim)])
+    means = sums.select("url", F.array(*[F.col(f"d{i}") * F.lit(VECTOR_STEP) / F.col("n") for i in range(dim)]).alias("embedding"))
+    return corpus.select("url").join(means, "url", "left")
