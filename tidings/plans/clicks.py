@@ -56,8 +56,19 @@ def sample_dictionary(spark: SparkSession, root: str, samples: DataFrame) -> Dat
 
 def run_extend_dictionary(spark: SparkSession, root: str) -> DataFrame:
     """The feature dictionary with the names of all samples, written as its new version."""
-    extended = sample_dictionary(spark, root, parsed_samples(spark, root))
-    return sinks.replace_snapshot(extended, scratch_folder(spark, "dictionary"), f"{dt.datetime.now(dt.timezone.utc):%Y%m%d%H%M%S}")
+    return extend_stored_dictionary(parsed_samples(spark, root), read_table(spark, root, "feature_dictionary"), scratch_folder(spark, "dictionary"))
+
+
+def extend_stored_dictionary(samples: DataFrame, first: DataFrame, store: str) -> DataFrame:
+    """Commits the next version of the dictionary in ``store``, which begins with ``first``, with the names of the samples.
+
+    If another writer extends the same version first, this one fails with ``VersionTaken``, so no id is given twice.
+    """
+    spark = samples.sparkSession
+    number = sinks.snapshot_number(spark, store)
+    old = sinks.read_snapshot(spark, store) if number else first
+    extended = clicks.extend_dictionary(old.select("name", "id"), samples.select(F.explode("features.name").alias("name")))
+    return sinks.replace_snapshot(extended, store, f"{dt.datetime.now(dt.timezone.utc):%Y%m%d%H%M%S}", number)
 
 
 def encoded_sample_lines(spark: SparkSession, root: str) -> DataFrame:

@@ -14,8 +14,8 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidings.operators import enrich, serving, store
-from tidings.plans.corpus import CorpusIndex, frozen_forward, related_to_full
+from tidings.operators import enrich, models, serving, store
+from tidings.plans.corpus import CorpusIndex, duplicate_clusters, frozen_forward, related_to_full
 from tidings.plans.ingest import (
     FRESH_WINDOW,
     FULL_WINDOW,
@@ -26,6 +26,8 @@ from tidings.plans.ingest import (
     selected_tags,
     source_docs,
 )
+from tidings.plans.models import EMBEDDING_DIM, SEED, TOPICS
+from tidings.plans.side import merge_side_results
 from tidings.session import scratch_folder
 from tidings.sources import sinks
 from tidings.tables import read_table
@@ -95,9 +97,10 @@ def run_score_by_freshness(spark: SparkSession, root: str) -> DataFrame:
     return serving.score_by_freshness(inputs.postings(docs), docs, inputs.as_of)
 
 
-def fresh_merge(inputs: IndexInputs, as_of: dt.datetime, full_as_of: dt.datetime) -> DataFrame:
-    full_docs = inputs.enriched(inputs.window(full_as_of, FULL_WINDOW))
-    full = serving.feature_index(full_docs, inputs.rules, full_as_of)
+def fresh_merge(inputs: IndexInputs, as_of: dt.datetime, full_as_of: dt.datetime, full: DataFrame | None = None) -> DataFrame:
+    """Fresh postings merged over ``full``, the feature index as published at ``full_as_of``; it is worked out if not given."""
+    if full is None:
+        full = serving.feature_index(inputs.enriched(inputs.window(full_as_of, FULL_WINDOW)), inputs.rules, full_as_of)
     fresh_docs = inputs.enriched(inputs.window(as_of, FRESH_WINDOW))
     fresh = serving.score_by_rules(inputs.postings(fresh_docs, 1), fresh_docs, inputs.rules, as_of)
     return serving.merge_full_and_fresh(full, fresh, fresh_docs)
@@ -113,7 +116,7 @@ def run_detail_tables(spark: SparkSession, root: str) -> DataFrame:
     inputs = IndexInputs(spark, root)
     docs = inputs.enriched(inputs.window(inputs.as_of, FULL_WINDOW))
     detail = serving.detail_table(docs, store.map_keys(docs, inputs.hashes))
-    features = serving.features_table(serving.feature_index(docs, inputs.rules, inputs.as_of))
+    features = serving.features_table(docs, serving.feature_index(docs, inputs.rules, inputs.as_of))
     out, version = scratch_folder(spark, "detail"), inputs.as_of.strftime("%Y%m%d%H%M%S")
     sinks.publish_snapshot(spark, {"detail": (detail, ["url"]), "features": (features, ["url"])}, out, version, ["detail"])
     return spark.read.parquet(f"{out}/tables/{version}/detail")
@@ -127,23 +130,24 @@ def run_index_stats(spark: SparkSession, root: str) -> DataFrame:
 def build_full_index(inputs: IndexInputs, as_of: dt.datetime, out: str, version: str) -> DataFrame:
     """Builds and publishes the full snapshot; returns the feature index read back.
 
-    Detail, features, forward index, related lists and index statistics are
-    written under the same version, and the manifest only after all of them.
+    Detail, features, forward index, side results (related lists, clusters, topics and vectors of every document) and index
+    statistics are written under the same version, and the manifest only after all of them.
     """
     docs = inputs.enriched(inputs.window(as_of, FULL_WINDOW))
     index = serving.feature_index(docs, inputs.rules, as_of)
     index = index.checkpoint()
     keys = store.map_keys(docs, inputs.hashes)
     corpus = CorpusIndex(docs.select(*store.DOC_COLUMNS))
-    related = corpus.reranked.groupBy("url").agg(
-        F.sort_array(F.collect_list(F.struct("rank", "related_url", "score"))).alias("related")
-    )
+    models_out = scratch_folder(inputs.spark, "index-models")
+    topics = models.doc_topics(corpus.corpus, TOPICS, SEED, f"{models_out}/topics")
+    vectors = models.doc_embeddings(corpus.corpus, EMBEDDING_DIM, SEED, f"{models_out}/words")
+    clusters = duplicate_clusters(corpus.related)
     tables = {
         "feature_index": (index, ["feature", "rank"]),
         "detail": (serving.detail_table(docs, keys), ["url"]),
-        "features": (serving.features_table(index), ["url"]),
+        "features": (serving.features_table(docs, index), ["url"]),
         "forward_index": (corpus.forward.select("url", "term", "tf", "weight"), ["url", "term"]),
-        "related": (related, ["url"]),
+        "side_results": (merge_side_results(docs, corpus.weights, corpus.reranked, clusters, topics, vectors), ["url"]),
         "index_stats": (serving.index_stats(index), ["feature_type"]),
     }
     published = sinks.publish_snapshot(inputs.spark, tables, out, version, list(tables))
@@ -158,9 +162,21 @@ def run_build_full_index(spark: SparkSession, root: str) -> DataFrame:
     return build_full_index(inputs, inputs.as_of, out, inputs.as_of.strftime("%Y%m%d%H%M%S"))
 
 
-def build_fresh_index(inputs: IndexInputs, as_of: dt.datetime, full_as_of: dt.datetime, out: str, version: str) -> DataFrame:
-    """Fresh postings merged over the full snapshot, plus detail, features, terms and related lists of the fresh documents."""
-    merged = fresh_merge(inputs, as_of, full_as_of).checkpoint()
+def published_index(spark: SparkSession, out: str) -> DataFrame | None:
+    """The feature index of the newest full snapshot below ``out``, if one was published."""
+    version = sinks.current_version(spark, out)
+    return spark.read.parquet(f"{out}/tables/{version}/feature_index") if version else None
+
+
+def build_fresh_index(
+    inputs: IndexInputs, as_of: dt.datetime, full_as_of: dt.datetime, out: str, version: str, full_index: DataFrame | None = None
+) -> DataFrame:
+    """Fresh postings merged over the full snapshot, plus detail, features, terms and related lists of the fresh documents.
+
+    ``full_index`` is the feature index published at ``full_as_of``; without it, the full index is worked out again.
+    Without fresh documents nothing is published: readers keep the version before.
+    """
+    merged = fresh_merge(inputs, as_of, full_as_of, full_index).checkpoint()
     fresh_docs = inputs.enriched(inputs.window(as_of, FRESH_WINDOW))
     keys = store.map_keys(fresh_docs, inputs.hashes)
     full = CorpusIndex(inputs.window(full_as_of, FULL_WINDOW).select(*store.DOC_COLUMNS))
@@ -168,11 +184,11 @@ def build_fresh_index(inputs: IndexInputs, as_of: dt.datetime, full_as_of: dt.da
     tables = {
         "feature_index": (merged.select("feature", "url", "score", "rank"), ["feature", "rank"]),
         "detail": (serving.detail_table(fresh_docs, keys), ["url"]),
-        "features": (serving.features_table(merged.where(F.col("source") == "fresh")), ["url"]),
+        "features": (serving.features_table(fresh_docs, merged.where(F.col("source") == "fresh")), ["url"]),
         "forward_index": (forward.select("url", "term", "tf", "weight"), ["url", "term"]),
         "related": (related_to_full(full, forward), ["url", "rank"]),
     }
-    sinks.publish_snapshot(inputs.spark, tables, out, version, ["feature_index"])
+    sinks.publish_snapshot(inputs.spark, tables, out, version, ["detail"])
     return inputs.spark.read.parquet(f"{out}/tables/{version}/feature_index")
 
 

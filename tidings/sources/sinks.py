@@ -8,7 +8,9 @@ which is written after all of its tables.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -49,12 +51,48 @@ def read_libsvm(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path).select(F.col("day").cast("date").alias("day"), F.col("value").alias("line"))
 
 
-def replace_snapshot(rows: DataFrame, root: str, version: str) -> DataFrame:
-    """Writes a new version of a snapshot, then points ``current`` at it; earlier versions stay readable."""
+class VersionTaken(RuntimeError):
+    """Raised when another writer has committed the version that this one was about to."""
+
+
+def _commits(spark: SparkSession, root: str):
+    path = spark._jvm.org.apache.hadoop.fs.Path(f"{root}/commits")
+    return path, path.getFileSystem(spark._jsc.hadoopConfiguration())
+
+
+def snapshot_number(spark: SparkSession, root: str) -> int:
+    """The number of the newest committed version of a snapshot, 0 if there is none."""
+    path, files = _commits(spark, root)
+    return max((int(f.getPath().getName()) for f in files.listStatus(path)), default=0) if files.exists(path) else 0
+
+
+def read_snapshot(spark: SparkSession, root: str) -> DataFrame | None:
+    """The newest committed version."""
+    number = snapshot_number(spark, root)
+    return spark.read.parquet(f"{root}/versions/{spark.read.text(f'{root}/commits/{number}').first()[0]}") if number else None
+
+
+def replace_snapshot(rows: DataFrame, root: str, version: str, after: int | None = None) -> DataFrame:
+    """Writes a new version of a snapshot and commits it; earlier versions stay readable.
+
+    A version is committed by creating the file of its number, which must not exist yet.  A writer whose rows build on an earlier
+    version passes its number as ``after``: of two that build on the same one, the second gets ``VersionTaken``
+    and has to begin again from the first one's rows.  Readers always find a complete version.
+    """
     spark = rows.sparkSession
-    rows.write.mode("overwrite").parquet(f"{root}/versions/{version}")
-    spark.createDataFrame([(version,)], "version string").coalesce(1).write.mode("overwrite").json(f"{root}/current")
-    return spark.read.schema(rows.schema).parquet(f"{root}/versions/{version}")
+    number = (snapshot_number(spark, root) if after is None else after) + 1
+    name = f"{version}-{uuid.uuid4().hex[:8]}"
+    rows.write.parquet(f"{root}/versions/{name}")
+    path, files = _commits(spark, root)
+    try:
+        out = files.create(spark._jvm.org.apache.hadoop.fs.Path(path, str(number)), False)
+    except Py4JJavaError as error:
+        if "FileAlreadyExists" in str(error.java_exception.getClass()):
+            raise VersionTaken(f"version {number} of {root} was committed by another writer") from error
+        raise
+    out.write(bytearray(name.encode()))
+    out.close()
+    return spark.read.schema(rows.schema).parquet(f"{root}/versions/{name}")
 
 
 class PublishFailed(RuntimeError):
