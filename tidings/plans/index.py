@@ -174,7 +174,7 @@ def build_fresh_index(
     """Fresh postings merged over the full snapshot, plus detail, features, terms and related lists of the fresh documents.
 
     ``full_index`` is the feature index published at ``full_as_of``; without it, the full index is worked out again.
-    Without fresh documents nothing is published: readers keep the version before.
+    An index without postings is returned but not published: readers keep the version before.
     """
     merged = fresh_merge(inputs, as_of, full_as_of, full_index).checkpoint()
     fresh_docs = inputs.enriched(inputs.window(as_of, FRESH_WINDOW))
@@ -188,7 +188,7 @@ def build_fresh_index(
         "forward_index": (forward.select("url", "term", "tf", "weight"), ["url", "term"]),
         "related": (related_to_full(full, forward), ["url", "rank"]),
     }
-    sinks.publish_snapshot(inputs.spark, tables, out, version, ["detail"])
+    sinks.publish_snapshot(inputs.spark, tables, out, version, ["feature_index"])
     return inputs.spark.read.parquet(f"{out}/tables/{version}/feature_index")
 
 

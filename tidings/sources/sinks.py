@@ -138,5 +138,5 @@ def current_version(spark: SparkSession, root: str) -> str | None:
         manifests = spark.read.json(f"{root}/manifests")
     except AnalysisException:
         return None
-    row = manifests.agg(F.max("version")).first()
+    row = manifests.agg(F.max(F.col("version").cast("string"))).first()  # folder names are read as numbers
     return row[0] if row else None
