@@ -1,4 +1,4 @@
-"""Exact cosines of candidate pairs."""
+"""Exact cosines of candidate pairs, and the term counts below them."""
 
 from __future__ import annotations
 
@@ -23,6 +23,17 @@ def forward(counted):
     return terms.forward_index(counted, terms.term_idf(counted, len(DOCS)))
 
 
+def test_terms_are_counted_within_each_document(counted):
+    rows = {(r["url"], r["term"]): (r["tf"], r["n_tokens"]) for r in counted.collect()}
+    expected = {(url, w): (text.split().count(w), len(text.split())) for url, text in DOCS.items() for w in text.split()}
+    assert rows == expected
+
+
+def test_counting_terms_shuffles_and_aggregates_nothing(counted, capsys):
+    counted.explain()
+    assert not re.search("Exchange|Aggregate", capsys.readouterr().out)
+
+
 @pytest.mark.parametrize("held_postings", [1, 5, 1000])
 def test_cosines_do_not_depend_on_how_documents_are_dealt(forward, held_postings):
     vectors = {}
