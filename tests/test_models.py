@@ -111,3 +111,12 @@ def test_near_copies_have_near_embeddings_and_others_do_not(spark):
     assert np.mean([likeness(i, i + 5) for i in range(90)]) > np.mean([likeness(i, i + 1) for i in range(90)]) + 0.5
     again = {r["url"]: r["embedding"] for r in models.doc_embeddings(docs.repartition(7), 100, 1).collect()}
     assert all(found[i].tolist() == again[i] for i in found)
+
+
+def test_best_labels_are_the_same_from_many_blocks_and_count_every_label(spark):
+    rows = [("x", "b", 0.5), ("x", "a", 0.5), ("x", "c", 1.0), ("y", "c", 0.25), ("y", "d", 3.0), ("", "a", 1.0)]
+    weights = spark.createDataFrame(rows, "term string, label string, weight double")
+    terms = spark.createDataFrame([(1, "x", 2), (1, "y", 4), (2, "x", 1), (3, "unknown", 1), (None, "y", 1)], "id long, term string, n long")
+    for held in (100, 2):
+        found = {r["id"]: [tuple(e) for e in r["top"]] for r in models.top_labels(terms, weights, 3, "id", held).collect()}
+        assert found == {1: [("d", 12 / 17), ("c", 3 / 17), ("a", 1 / 17)], 2: [("c", 0.5), ("a", 0.25), ("b", 0.25)], None: [("d", 3 / 3.25), ("c", 0.25 / 3.25)]}
