@@ -9,8 +9,12 @@ document and the topic mixtures of the documents they lead.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Iterator
 
-from pyspark.sql import DataFrame, Window
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidings.operators.ranking import top_k_per_group
@@ -25,33 +29,50 @@ MIN_RECENT = 10
 TEXTRANK_ROUNDS = 10
 DAMPING = 0.85
 KEYWORDS = 10
+SCORE_DECIMALS = 9
+
+#: Documents whose word graphs a task holds at the same time.
+DOCS_AT_ONCE = 500
+
+
+def _ranked_words(rows: pa.RecordBatch, rounds: int, top: int) -> pa.RecordBatch:
+    """The ``top`` TextRank words of each row, whose graphs are worked out side by side."""
+    doc = pc.list_parent_indices(rows["tokens"]).to_numpy()
+    coded = pc.list_flatten(rows["tokens"]).dictionary_encode()
+    words = coded.dictionary.take(pc.sort_indices(coded.dictionary))
+    place = pc.index_in(coded.dictionary, value_set=words).to_numpy()[coded.indices.to_numpy()]
+    nodes, node = np.unique(doc * np.int64(max(1, len(words))) + place, return_inverse=True)
+    linked = np.flatnonzero((doc[1:] == doc[:-1]) & (node[1:] != node[:-1]))
+    sender, receiver = np.concatenate([node[linked], node[linked + 1]]), np.concatenate([node[linked + 1], node[linked]])
+    links = np.bincount(sender, minlength=len(nodes))
+    score = np.ones(len(nodes))
+    for _ in range(rounds):
+        score = 1 - DAMPING + DAMPING * np.bincount(receiver, (score / np.maximum(links, 1))[sender], len(nodes))
+    nodes, score = nodes[links > 0], score[links > 0]
+    doc, place = np.divmod(nodes, max(1, len(words)))
+    order = np.lexsort((place, -np.round(score, SCORE_DECIMALS), doc))
+    # ``doc`` ascends, so a word's rank is its distance from the first one of its document.
+    rank = np.arange(len(doc)) - np.searchsorted(doc, doc) + 1
+    order, rank = order[rank <= top], rank[rank <= top]
+    columns = [rows["url"].take(pa.array(doc[order])), words.take(pa.array(place[order])), pa.array(score[order]), pa.array(rank, pa.int32())]
+    return pa.RecordBatch.from_arrays(columns, names=["url", "keyword", "score", "kw_rank"])
 
 
 def textrank_keywords(corpus: DataFrame, rounds: int = TEXTRANK_ROUNDS, top: int = KEYWORDS) -> DataFrame:
     """(url, keyword, score, kw_rank): each document's ``top`` TextRank words.
 
     The graph links adjacent distinct tokens of a document (weights count
-    the adjacencies); PageRank runs a fixed number of rounds, each one join
-    and sum keyed by (document, word).  Every third round is checkpointed.
+    the adjacencies); PageRank runs a fixed number of rounds.  A document's
+    graph never leaves its task.  Scores that differ only by rounding are
+    equal, and equal ones go by word.
     """
-    pos = corpus.select("url", F.posexplode("tokens").alias("i", "w"))
-    nxt = pos.withColumn("n", F.lead("w").over(Window.partitionBy("url").orderBy("i")))
-    pairs = nxt.where(F.col("n").isNotNull() & (F.col("n") != F.col("w"))).select("url", F.col("w").alias("a"), F.col("n").alias("b"))
-    und = pairs.unionByName(pairs.select("url", F.col("b").alias("a"), F.col("a").alias("b")))
-    edges = und.groupBy("url", "a", "b").agg(F.count(F.lit(1)).cast("double").alias("w"))
-    out_w = edges.groupBy("url", "a").agg(F.sum("w").alias("out"))
-    edges = edges.join(out_w, ["url", "a"]).select("url", "a", "b", (F.col("w") / F.col("out")).alias("share")).checkpoint()
-    scores = edges.select("url", F.col("a").alias("word")).distinct().withColumn("score", F.lit(1.0))
-    for r in range(rounds):
-        sent = edges.join(scores.withColumnRenamed("word", "a"), ["url", "a"]).groupBy("url", F.col("b").alias("word")).agg(
-            F.sum(F.col("score") * F.col("share")).alias("s")
-        )
-        scores = sent.select("url", "word", (F.lit(1 - DAMPING) + F.lit(DAMPING) * F.col("s")).alias("score"))
-        if r % 3 == 2:
-            scores = scores.checkpoint()
-    w = Window.partitionBy("url").orderBy(F.col("score").desc(), F.col("word"))
-    ranked = scores.withColumn("kw_rank", F.row_number().over(w)).where(F.col("kw_rank") <= top)
-    return ranked.select("url", F.col("word").alias("keyword"), "score", "kw_rank")
+
+    def rank(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, batch.num_rows, DOCS_AT_ONCE):
+                yield _ranked_words(batch.slice(start, DOCS_AT_ONCE), rounds, top)
+
+    return corpus.select("url", "tokens").mapInArrow(rank, "url string, keyword string, score double, kw_rank int")
 
 
 def keyword_relations(keywords: DataFrame, topics: DataFrame) -> DataFrame:
@@ -68,22 +89,17 @@ def keyword_relations(keywords: DataFrame, topics: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("co_docs")
     )
     mix = keywords.select("url", "keyword").join(topics, "url").select("keyword", F.posexplode("topics").alias("k", "p"))
-    profile = mix.groupBy("keyword", "k").agg(F.avg("p").alias("p"))
-    pa = profile.select(F.col("keyword").alias("keyword_a"), "k", F.col("p").alias("pa"))
-    pb = profile.select(F.col("keyword").alias("keyword_b"), "k", F.col("p").alias("pb"))
-    sims = (
-        co.select("keyword_a", "keyword_b")
-        .join(pa, "keyword_a")
-        .join(pb, ["keyword_b", "k"])
-        .groupBy("keyword_a", "keyword_b")
-        .agg(
-            F.sum(F.col("pa") * F.col("pb")).alias("dot"),
-            F.sqrt(F.sum(F.col("pa") * F.col("pa"))).alias("na"),
-            F.sqrt(F.sum(F.col("pb") * F.col("pb"))).alias("nb"),
-        )
-        .select("keyword_a", "keyword_b", F.try_divide(F.col("dot"), F.col("na") * F.col("nb")).alias("topic_overlap"))
-    )
-    out = co.join(sims, ["keyword_a", "keyword_b"], "left")
+    means = mix.groupBy("keyword", "k").agg(F.avg("p").alias("p"))
+    # One row with all topics for each keyword, so that a pair never becomes a row for each topic.
+    profile = means.groupBy("keyword").agg(F.sort_array(F.collect_list(F.struct("k", "p")))["p"].alias("mix"))
+    out = co
+    for side in ("a", "b"):
+        out = out.join(profile.select(F.col("keyword").alias(f"keyword_{side}"), F.col("mix").alias(side)), f"keyword_{side}", "left")
+
+    def dot(x: str, y: str) -> Column:
+        return F.aggregate(F.zip_with(x, y, lambda p, q: p * q), F.lit(0.0), lambda total, p: total + p)
+
+    out = out.withColumn("topic_overlap", F.try_divide(dot("a", "b"), F.sqrt(dot("a", "a")) * F.sqrt(dot("b", "b"))))
     strength = F.col("co_docs") * (1 + F.coalesce("topic_overlap", F.lit(0.0))) / 2
     return out.select("keyword_a", "keyword_b", "co_docs", "topic_overlap", strength.alias("strength"))
 
