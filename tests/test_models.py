@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from tidings.operators import models
@@ -120,3 +121,18 @@ def test_best_labels_are_the_same_from_many_blocks_and_count_every_label(spark):
     for held in (100, 2):
         found = {r["id"]: [tuple(e) for e in r["top"]] for r in models.top_labels(terms, weights, 3, "id", held).collect()}
         assert found == {1: [("d", 12 / 17), ("c", 3 / 17), ("a", 1 / 17)], 2: [("c", 0.5), ("a", 0.25), ("b", 0.25)], None: [("d", 3 / 3.25), ("c", 0.25 / 3.25)]}
+
+
+@pytest.mark.parametrize("held_terms", [1, 1000])
+def test_weights_are_added_without_a_row_for_each_word(spark, capsys, held_terms):
+    texts = {"a": "red red blue", "b": "blue green", "c": "green", "d": ""}
+    docs = spark.createDataFrame([(url, text.split()) for url, text in texts.items()] + [("e", None)], "url string, tokens array<string>")
+    weights = spark.createDataFrame([("red", 1.0, -1.0), ("blue", 0.5, 4.0)], "term string, x double, y double")
+    found = models.weighed(docs, weights, held_terms)
+    sums = {url: [0, 0.0, 0.0] for url in [*texts, "e"]}
+    for r in found.collect():
+        sums[r["url"]] = [old + new for old, new in zip(sums[r["url"]], [r["known"], *r["sums"]])]
+    assert sums == {"a": [3, 2.5, 2.0], "b": [1, 0.5, 4.0], "c": [0, 0, 0], "d": [0, 0, 0], "e": [0, 0, 0]}
+    capsys.readouterr()
+    found.explain()
+    assert "Join" not in capsys.readouterr().out
