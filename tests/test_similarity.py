@@ -53,6 +53,24 @@ def test_cosines_do_not_depend_on_how_documents_are_dealt(forward, held_postings
     assert {(r["url"], r["candidate_url"]): r["cosine"] for r in between.collect()} == pytest.approx(expected)
 
 
+def test_documents_can_go_by_numbers(counted):
+    forward = terms.forward_index(counted, terms.term_idf(counted, len(DOCS))).localCheckpoint()
+    by_url = similarity.pair_cosine(similarity.candidate_pairs(forward), forward, terms.doc_weights(forward))
+    pairs = similarity.candidate_pairs(forward, key="doc")
+    assert [kind for _, kind in pairs.dtypes] == ["bigint", "bigint"]
+    by_number = similarity.pair_cosine(pairs, forward, terms.doc_weights(forward, "doc"), key="doc")
+    assert by_url.count() > 0
+    assert sorted(by_number.collect()) == sorted(by_url.collect())
+
+
+def test_a_vector_travels_to_few_tasks():
+    for postings in (1, 10**6, 10**7, 10**8):
+        blocks, shares = similarity._grid(postings, similarity.HELD_POSTINGS)
+        assert blocks * shares >= similarity.LEAST_TASKS
+        assert blocks * similarity.HELD_POSTINGS >= postings
+        assert blocks + shares <= 2 * math.isqrt(similarity.LEAST_TASKS) + 1 + 2 * postings // similarity.HELD_POSTINGS
+
+
 def test_a_vector_without_weight_has_no_cosine(spark):
     forward = spark.createDataFrame([("a", "red", 0.0), ("b", "red", 1.0), ("c", "blue", 1.0)], "url string, term string, weight double")
     pairs = spark.createDataFrame([("a", "b"), ("b", "c"), ("b", "gone")], "url string, candidate_url string")
