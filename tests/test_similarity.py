@@ -34,6 +34,13 @@ def test_counting_terms_shuffles_and_aggregates_nothing(counted, capsys):
     assert not re.search("Exchange|Aggregate", capsys.readouterr().out)
 
 
+@pytest.mark.parametrize("common_df", [1, 2, 3, 100])
+def test_weights_do_not_depend_on_which_terms_are_common(counted, forward, common_df):
+    found = terms.forward_index(counted, terms.term_idf(counted, len(DOCS)), common_df)
+    assert sorted(found.drop("doc").collect()) == sorted(forward.drop("doc").collect())
+    assert found.count() == counted.count()
+
+
 @pytest.mark.parametrize("held_postings", [1, 5, 1000])
 def test_cosines_do_not_depend_on_how_documents_are_dealt(forward, held_postings):
     vectors = {}
